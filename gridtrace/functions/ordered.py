@@ -74,3 +74,43 @@ def with_preceding(df: DataFrame, key: str, order: str, values: Sequence[str], k
     prev = (F.when(F.col("_carry").isNull() | (F.size("_local") >= k), F.col("_local"))
              .otherwise(_last(F.concat(F.col("_carry"), F.col("_local")), k)))
     return joined.withColumn(out, prev).drop("_local", "_carry", "_pos_in_bucket")
+
+
+def with_running_count(df: DataFrame, key: str, order: str, flag: Column, out: str,
+                       bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Add ``out``: rows up to and including this one (by ``order``) where ``flag`` holds.
+
+    The count is a within-block running sum plus the totals of all earlier
+    blocks of the same key, taken from a one-row-per-block summary.
+    """
+    if BUCKET not in df.columns:
+        df = with_bucket(df, order, bucket_size)
+    hit = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    w = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("_local_count", F.sum(hit).over(w))
+    totals = df.groupBy(key, BUCKET).agg(F.sum(hit).alias("_block_total"))
+    wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(key, BUCKET,
+                           F.coalesce(F.sum("_block_total").over(wb), F.lit(0)).alias("_before"))
+    return (local.join(before, [key, BUCKET], "left")
+                 .withColumn(out, F.col("_local_count") + F.coalesce(F.col("_before"), F.lit(0)))
+                 .drop("_local_count", "_before"))
+
+
+def with_last_before(df: DataFrame, key: str, order: str, value: Column, out: str,
+                     bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` among rows strictly before this one."""
+    if BUCKET not in df.columns:
+        df = with_bucket(df, order, bucket_size)
+    df = df.withColumn("_value", value)
+    w = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local_last", F.last("_value", ignorenulls=True).over(w))
+    block_last = df.groupBy(key, BUCKET).agg(
+        F.max_by(F.col("_value"), F.when(F.col("_value").isNotNull(), F.col(order)))
+         .alias("_block_last"))
+    wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = block_last.select(key, BUCKET,
+                              F.last("_block_last", ignorenulls=True).over(wb).alias("_carry"))
+    return (local.join(carry, [key, BUCKET], "left")
+                 .withColumn(out, F.coalesce(F.col("_local_last"), F.col("_carry")))
+                 .drop("_value", "_local_last", "_carry"))

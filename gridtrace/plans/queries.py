@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrace.operators import gold, silver
+from gridtrace.operators import gold, quality, report, rollup, silver
+from gridtrace.plans import warehouse
+from gridtrace.session import shared_dir
+from gridtrace.sources import census
 from gridtrace.sources.bronze import Bronze
 
 
@@ -49,3 +52,156 @@ def rolling_gold_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _bronze(spark, data_dir)
     return gold.rolling_gold_distance(silver.silver_runs(b.runs),
                                       silver.silver_turns_bucketed(b.turns))
+
+
+def _silver(b: Bronze) -> tuple[DataFrame, DataFrame]:
+    return silver.silver_runs(b.runs), silver.silver_turns_bucketed(b.turns)
+
+
+def _gold(b: Bronze) -> dict[str, DataFrame]:
+    runs, turns = _silver(b)
+    kpis = gold.run_kpis(runs, turns)
+    return {"silver_runs": runs, "silver_turns": turns, "run_kpis": kpis,
+            "scenario_variant_kpis": gold.scenario_variant_kpis(kpis, b.registry),
+            "rolling_gold_distance": gold.rolling_gold_distance(runs, turns)}
+
+
+# ------------------------------------------------------------ whole builds
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze to silver and gold tables with declared checks (tables overwritten)."""
+    return warehouse.warehouse_build(spark, _bronze(spark, data_dir), shared_dir(spark, "warehouse"))
+
+
+def benchmark_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report datasets from gold, stopping when a declared check fails."""
+    return warehouse.benchmark_report_build(spark, _bronze(spark, data_dir),
+                                            shared_dir(spark, "report"))
+
+
+def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 26 declared checks; results written, failures signalled in the table."""
+    b = _bronze(spark, data_dir)
+    g = _gold(b)
+    models = quality.models_from_tables(
+        g["silver_runs"], g["silver_turns"].drop("_bucket"), g["run_kpis"],
+        g["scenario_variant_kpis"], g["rolling_gold_distance"], b.registry)
+    out = shared_dir(spark, "quality_checks")
+    quality.run_checks(models).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------ bronze census
+
+def runs_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and non-null late columns per contract version of bronze runs."""
+    return census.runs_version_census(_bronze(spark, data_dir).runs)
+
+
+def turns_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and non-null reasons per contract version of bronze turns."""
+    return census.turns_version_census(_bronze(spark, data_dir).turns)
+
+
+def bronze_conformance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of required columns; non-conforming rows go to quarantine."""
+    b = _bronze(spark, data_dir)
+    census.write_quarantine(b.runs, b.turns, shared_dir(spark, "bronze_quarantine"))
+    return census.conformance_counts(b.runs, b.turns)
+
+
+def orphan_turn_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that have turns but no run row."""
+    b = _bronze(spark, data_dir)
+    return rollup.orphan_turn_runs(b.runs, b.turns)
+
+
+# ------------------------------------------------------------ report datasets
+
+def tradeoff_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean latency versus mean gold rate per variant."""
+    return report.tradeoff_by_variant(_gold(_bronze(spark, data_dir))["scenario_variant_kpis"])
+
+
+def convergence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rolling distance per scenario type, variant and turn."""
+    return report.convergence_curve(_gold(_bronze(spark, data_dir))["rolling_gold_distance"])
+
+
+def scenario_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six KPIs per variant in long form for the report's scenario types."""
+    return report.scenario_bars(_gold(_bronze(spark, data_dir))["scenario_variant_kpis"])
+
+
+def report_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report section headers with total runs."""
+    return report.report_sections(spark, _gold(_bronze(spark, data_dir))["scenario_variant_kpis"])
+
+
+def gold_run_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of runs in the run KPI table."""
+    return report.gold_run_count(_gold(_bronze(spark, data_dir))["run_kpis"])
+
+
+def size_class_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality, efficiency and cost per model size class."""
+    b = _bronze(spark, data_dir)
+    return rollup.size_class_efficiency(_gold(b)["run_kpis"], b.registry)
+
+
+# ------------------------------------------------------------ run roll-ups
+
+def run_summary_from_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's totals rebuilt from its turns."""
+    return rollup.run_summary_from_turns(silver.silver_turns_bucketed(_bronze(spark, data_dir).turns))
+
+
+def run_turn_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged run totals against totals rebuilt from turns."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.run_turn_consistency(runs, rollup.run_summary_from_turns(turns))
+
+
+def success_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success recomputed from turns and compared with the log."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.success_check(runs, turns)
+
+
+def turn_budget_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs over their turn budget or with gaps in turn numbers."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.turn_budget_check(runs, turns)
+
+
+def turn_status_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live status label of every turn."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.turn_status_label(runs, turns)
+
+
+def move_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last eight valid moves before every turn."""
+    return rollup.move_history(silver.silver_turns_bucketed(_bronze(spark, data_dir).turns))
+
+
+def brain_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate, mean turns and latency per brain."""
+    return rollup.brain_comparison(silver.silver_runs(_bronze(spark, data_dir).runs))
+
+
+def invalid_decision_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of invalid decisions per scenario type and variant."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.invalid_decision_rate(runs, turns)
+
+
+def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate latency quantiles per variant at a bounded rank error."""
+    runs, turns = _silver(_bronze(spark, data_dir))
+    return rollup.latency_quantiles_approx(runs, turns)
+
+
+def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark plan expanded into run configurations with labels."""
+    return rollup.run_matrix(spark, _bronze(spark, data_dir).runs)
