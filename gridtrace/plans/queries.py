@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrace.operators import gold, quality, report, rollup, silver
+from gridtrace.operators import (
+    audit, gold, grid, local_models, memory, paths, quality, report, rollup, silver,
+)
 from gridtrace.plans import warehouse
 from gridtrace.session import shared_dir
 from gridtrace.sources import census
@@ -205,3 +207,191 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark plan expanded into run configurations with labels."""
     return rollup.run_matrix(spark, _bronze(spark, data_dir).runs)
+
+
+# ------------------------------------------------------------ local models
+
+def reference_run_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local-model runs split into batch and iterative, with the reference set."""
+    return local_models.reference_run_set(_bronze(spark, data_dir).runs)
+
+
+def gold_progress_by_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cumulative gold and distance per model and turn over the reference set."""
+    b = _bronze(spark, data_dir)
+    return local_models.gold_progress_by_turn(local_models.reference_run_set(b.runs), b.turns)
+
+
+def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local models ranked by gold share then mean turns."""
+    b = _bronze(spark, data_dir)
+    return local_models.model_ranking(b.runs, local_models.reference_run_set(b.runs))
+
+
+def progression_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progression of iterative local-model games per iteration."""
+    b = _bronze(spark, data_dir)
+    return local_models.progression_by_iteration(b.runs, b.turns)
+
+
+def run_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered positions of every run."""
+    return local_models.run_trajectories(silver.silver_turns_bucketed(_bronze(spark, data_dir).turns))
+
+
+def last_iteration_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run of the latest iteration per local model and scenario type."""
+    return local_models.last_iteration_runs(_bronze(spark, data_dir).runs)
+
+
+def key_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key turns of each model's latest iterative game."""
+    b = _bronze(spark, data_dir)
+    return local_models.key_turns(local_models.last_iteration_runs(b.runs),
+                                  silver.silver_turns_bucketed(b.turns))
+
+
+def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-line census of local-model data."""
+    b = _bronze(spark, data_dir)
+    return local_models.population_summary(b.runs, b.turns)
+
+
+# ------------------------------------------------------------ grid analytics
+
+def map_entity_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of player, enemies and gold on every map."""
+    return grid.map_entity_positions(_bronze(spark, data_dir).cells)
+
+
+def full_perception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full perception from each map's player cell."""
+    return grid.full_perception(_bronze(spark, data_dir).cells)
+
+
+def greedy_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greedy move from each map's start position."""
+    return grid.greedy_directions(grid.full_perception(_bronze(spark, data_dir).cells))
+
+
+def local_vision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vision windows of radius 1, 2 and 3 around each map's player."""
+    return grid.local_vision(_bronze(spark, data_dir).cells)
+
+
+def move_legality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legality of every move from every cell."""
+    return grid.move_legality(_bronze(spark, data_dir).cells)
+
+
+def random_map_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible random maps, one per seed of the cells table."""
+    return grid.random_map_generation(_bronze(spark, data_dir).cells)
+
+
+def bfs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walking distance from each map's player to every reachable cell."""
+    return paths.player_bfs(spark, _bronze(spark, data_dir).cells)
+
+
+def reachable_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold cells reachable from the player, per map."""
+    cells = _bronze(spark, data_dir).cells
+    return paths.reachable_gold(cells, paths.player_bfs(spark, cells))
+
+
+def map_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, entity counts and well-formedness flags per map."""
+    cells = _bronze(spark, data_dir).cells
+    return paths.map_profile(cells, paths.reachable_gold(cells, paths.player_bfs(spark, cells)))
+
+
+def optimal_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Optimal steps per map to the first gold and through all gold."""
+    return paths.optimal_steps(spark, _bronze(spark, data_dir).cells)
+
+
+def coach_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coach step toward each map's first gold from every cell."""
+    return paths.coach_moves(spark, _bronze(spark, data_dir).cells)
+
+
+# ------------------------------------------------------------ turn audits
+
+def turn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected move, position and gold pickup per turn, with mismatches."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    return audit.turn_audit(runs, turns, b.cells)
+
+
+def gold_left_after_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold left and nearest remaining gold after each turn."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    return audit.gold_left_after_turn(runs, turns, b.cells)
+
+
+def greedy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of logged decisions with the greedy move, per variant."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    return audit.greedy_agreement(runs, turns, b.cells)
+
+
+def logged_optimum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged optimal steps and reachable gold against the map."""
+    b = _bronze(spark, data_dir)
+    return audit.logged_optimum_check(spark, silver.silver_runs(b.runs), b.cells)
+
+
+# ------------------------------------------------------------ experience memory
+
+def iterative_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last five iterative games per local model and scenario type."""
+    return memory.iterative_history(_bronze(spark, data_dir).runs)
+
+
+def visited_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells visited over all iterative games of each pair."""
+    b = _bronze(spark, data_dir)
+    return memory.visited_cells(b.runs, b.turns)
+
+
+def help_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coach level per local model and scenario type."""
+    return memory.help_level(_bronze(spark, data_dir).runs)
+
+
+def best_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest winning past game per pair."""
+    b = _bronze(spark, data_dir)
+    return memory.best_win(b.runs, b.turns)
+
+
+def winning_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last direction played from each position of the best win."""
+    b = _bronze(spark, data_dir)
+    return memory.winning_path(memory.best_win(b.runs, b.turns), b.turns)
+
+
+def winning_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of the best win as text."""
+    b = _bronze(spark, data_dir)
+    return memory.winning_sequence(memory.best_win(b.runs, b.turns), b.turns)
+
+
+def experience_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory text and help level per pair."""
+    b = _bronze(spark, data_dir)
+    return memory.experience_memory(
+        memory.help_level(b.runs), memory.iterative_history(b.runs),
+        memory.visited_cells(b.runs, b.turns),
+        memory.winning_sequence(memory.best_win(b.runs, b.turns), b.turns))
+
+
+def turn_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-cell hints for the next game of each coached pair."""
+    b = _bronze(spark, data_dir)
+    return memory.turn_hints(memory.help_level(b.runs), b.cells, paths.coach_moves(spark, b.cells),
+                             memory.winning_path(memory.best_win(b.runs, b.turns), b.turns))
