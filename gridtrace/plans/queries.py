@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.operators import (
-    audit, gold, grid, local_models, memory, paths, quality, report, rollup, silver,
+    audit, gold, grid, local_models, memory, paths, quality, report, responses, rollup, silver,
 )
 from gridtrace.plans import warehouse
 from gridtrace.session import shared_dir
@@ -395,3 +395,35 @@ def turn_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _bronze(spark, data_dir)
     return memory.turn_hints(memory.help_level(b.runs), b.cells, paths.coach_moves(spark, b.cells),
                              memory.winning_path(memory.best_win(b.runs, b.turns), b.turns))
+
+
+# ------------------------------------------------------------ model responses
+
+def last_json_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last parsable flat JSON block of every response."""
+    return responses.last_json_block(_bronze(spark, data_dir).responses)
+
+
+def decision_parse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated decision per response; the decisions table is written too."""
+    decisions = responses.decision_parse_batch(_bronze(spark, data_dir).responses)
+    out = shared_dir(spark, "decisions")
+    decisions.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def latest_response_per_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final response per logged turn with its decision."""
+    return responses.latest_response_per_turn(responses.decision_parse(_bronze(spark, data_dir).responses))
+
+
+def response_turn_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed responses against logged turn decisions, per model."""
+    b = _bronze(spark, data_dir)
+    latest = responses.latest_response_per_turn(responses.decision_parse(b.responses))
+    return responses.response_turn_agreement(latest, silver.silver_turns(b.turns))
+
+
+def response_validity_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of responses without a valid decision, per model."""
+    return responses.response_validity_by_model(responses.decision_parse(_bronze(spark, data_dir).responses))
