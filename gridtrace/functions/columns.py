@@ -71,3 +71,8 @@ def as_int01(flag: Column) -> Column:
 def position_text(row: Column, col: Column) -> Column:
     """``(row,col)`` without spaces."""
     return F.concat(F.lit("("), row.cast("string"), F.lit(","), col.cast("string"), F.lit(")"))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

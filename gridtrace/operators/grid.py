@@ -187,3 +187,58 @@ def runs_with_map(silver_runs: DataFrame, cells: DataFrame) -> DataFrame:
     """Silver runs joined with the map they were played on; unknown maps drop out."""
     keyed = silver_runs.withColumn("map_key", run_map_key(F.col("typologie"), F.col("seed")))
     return keyed.join(map_keys(cells), "map_key", "inner").drop("map_key")
+
+
+# Reference SQL (DuckDB dialect) over the cells table.
+_CELLS_SQL = "SELECT DISTINCT ON (map_id, r, c) * FROM map_cells ORDER BY map_id, r, c"
+_PLAYERS_SQL = f"""
+SELECT map_id, r AS player_r, c AS player_c FROM (
+  SELECT map_id, r, c, row_number() OVER (PARTITION BY map_id ORDER BY r, c) AS rn
+  FROM ({_CELLS_SQL}) u WHERE entity = 1) p
+WHERE rn = 1
+"""
+
+MAP_ENTITY_POSITIONS_SQL = f"""
+SELECT map_id, entity, row_number() OVER (PARTITION BY map_id, entity ORDER BY r, c)::INT AS rang, r, c
+FROM ({_CELLS_SQL}) u WHERE entity IN (1, 2, 3)
+"""
+
+_FULL_PERCEPTION_BODY_SQL = f"""
+SELECT p.map_id, p.player_r, p.player_c,
+       coalesce(list(abs(u.r - p.player_r) + abs(u.c - p.player_c) ORDER BY u.r, u.c)
+                FILTER (WHERE u.entity = 3), []) AS golds_distances,
+       count(*) FILTER (WHERE u.entity = 3)::INT AS golds_count,
+       coalesce(list(abs(u.r - p.player_r) + abs(u.c - p.player_c) ORDER BY u.r, u.c)
+                FILTER (WHERE u.entity = 2), []) AS ennemies_distances,
+       count(*) FILTER (WHERE u.entity = 2)::INT AS ennemies_count,
+       coalesce(min(n.r) - p.player_r, 0) AS delta_row, coalesce(min(n.c) - p.player_c, 0) AS delta_col
+FROM ({_PLAYERS_SQL}) p
+JOIN ({_CELLS_SQL}) u ON u.map_id = p.map_id
+LEFT JOIN (
+  SELECT map_id, r, c FROM (
+    SELECT u2.map_id, u2.r, u2.c,
+           row_number() OVER (PARTITION BY u2.map_id ORDER BY abs(u2.r - p2.player_r) + abs(u2.c - p2.player_c),
+                              u2.r, u2.c) AS rn
+    FROM ({_CELLS_SQL}) u2 JOIN ({_PLAYERS_SQL}) p2 ON p2.map_id = u2.map_id WHERE u2.entity = 3) g
+  WHERE rn = 1) n ON n.map_id = p.map_id
+GROUP BY p.map_id, p.player_r, p.player_c
+"""
+FULL_PERCEPTION_SQL = _FULL_PERCEPTION_BODY_SQL
+
+GREEDY_DIRECTION_SQL = f"""
+SELECT map_id, delta_row, delta_col,
+       CASE WHEN delta_row = 0 AND delta_col = 0 THEN NULL
+            WHEN abs(delta_row) >= abs(delta_col) THEN CASE WHEN delta_row > 0 THEN 'BAS' ELSE 'HAUT' END
+            ELSE CASE WHEN delta_col > 0 THEN 'DROITE' ELSE 'GAUCHE' END END AS direction
+FROM ({_FULL_PERCEPTION_BODY_SQL}) f
+"""
+
+MOVE_LEGALITY_SQL = f"""
+WITH u AS ({_CELLS_SQL}),
+m(direction, dr, dc) AS (VALUES ('HAUT', -1, 0), ('BAS', 1, 0), ('GAUCHE', 0, -1), ('DROITE', 0, 1))
+SELECT u.map_id, u.r, u.c, m.direction, u.r + m.dr AS target_r, u.c + m.dc AS target_c,
+       coalesce(u.r + m.dr BETWEEN 0 AND u.taille - 1 AND u.c + m.dc BETWEEN 0 AND u.taille - 1
+                AND t.entity IN (0, 3), false) AS legal
+FROM u CROSS JOIN m
+LEFT JOIN u t ON t.map_id = u.map_id AND t.r = u.r + m.dr AND t.c = u.c + m.dc
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import LOCAL_BRAIN, as_int01, position_text, ratio
 from gridtrace.functions.ordered import BUCKET, with_preceding, with_running_count
+from gridtrace.operators.silver import SILVER_CTES_SQL
 
 REFERENCE_COLUMNS = [
     "run_id", "modele", "typologie", "iteration", "memoire", "success", "ors_ramasses",
@@ -191,3 +192,94 @@ def population_summary(runs: DataFrame, turns: DataFrame) -> DataFrame:
         F.count_if(F.col("iteration").isNotNull()).alias("n_iteratif"),
         F.array_join(F.sort_array(F.collect_set("modele")), ", ").alias("modeles"),
     ).select("n_runs", "n_batch", "n_iteratif", n_turns.alias("n_turns"), "modeles")
+
+
+# Reference SQL (DuckDB dialect) over the bronze tables.
+_R_SQL = "SELECT * FROM game_runs WHERE cerveau = 'ollama'"
+_REFERENCE_BODY_SQL = f"""
+SELECT run_id, modele, typologie, iteration, memoire, success, ors_ramasses, n_or_initial, turns,
+       invalides, latence_moyenne_ms, CASE WHEN iteration IS NULL THEN 'batch' ELSE 'iteratif' END AS lot
+FROM ({_R_SQL}) r
+WHERE iteration IS NULL OR NOT EXISTS (SELECT 1 FROM ({_R_SQL}) r2 WHERE r2.iteration IS NULL)
+"""
+REFERENCE_RUN_SET_SQL = _REFERENCE_BODY_SQL
+
+GOLD_PROGRESS_BY_TURN_SQL = f"""
+WITH ref AS ({_REFERENCE_BODY_SQL})
+SELECT ref.modele, t.tour, avg(ref.n_or_initial - t.ors_restants) AS or_cumule_moyen,
+       avg(t.distance_or) AS distance_moyenne, count(*) AS n_pairs
+FROM game_turns t JOIN ref ON t.run_id = ref.run_id GROUP BY ref.modele, t.tour
+"""
+
+MODEL_RANKING_SQL = f"""
+WITH ref AS ({_REFERENCE_BODY_SQL}),
+models AS (SELECT DISTINCT modele FROM ({_R_SQL}) r),
+agg AS (SELECT modele, sum(ors_ramasses)::DOUBLE / nullif(sum(n_or_initial), 0) AS taux_or,
+               avg(success::INT) AS taux_reussite, avg(turns) AS tours_moyens,
+               avg(latence_moyenne_ms) AS latence_ms, avg(invalides) AS invalides, count(*) AS n_runs
+        FROM ref GROUP BY modele)
+SELECT row_number() OVER (ORDER BY a.taux_or DESC NULLS LAST, a.tours_moyens ASC NULLS LAST,
+                                   m.modele ASC NULLS LAST) AS rang,
+       m.modele, round_even(a.taux_or, 3) AS taux_or, round_even(a.taux_reussite, 3) AS taux_reussite,
+       round_even(a.tours_moyens, 3) AS tours_moyens, round_even(a.latence_ms, 3) AS latence_ms,
+       round_even(a.invalides, 3) AS invalides, coalesce(a.n_runs, 0) AS n_runs
+FROM models m LEFT JOIN agg a ON m.modele IS NOT DISTINCT FROM a.modele
+"""
+
+PROGRESSION_BY_ITERATION_SQL = f"""
+WITH h AS (SELECT * FROM ({_R_SQL}) r WHERE iteration IS NOT NULL),
+t AS (SELECT run_id, min(tour) FILTER (WHERE or_ramasse) AS first_gold,
+             count(*) FILTER (WHERE NOT bouge) AS blocked
+      FROM game_turns GROUP BY run_id)
+SELECT h.typologie, h.modele, h.memoire, h.iteration, avg(h.ors_ramasses) AS ors_ramasses_moyen,
+       avg(coalesce(t.first_gold, h.max_turns)) AS tour_premier_or_moyen,
+       avg(t.blocked) AS coups_bloques_moyen, count(*) AS n_runs
+FROM h LEFT JOIN t ON h.run_id = t.run_id
+GROUP BY h.typologie, h.modele, h.memoire, h.iteration
+"""
+
+_LAST_ITERATION_BODY_SQL = f"""
+SELECT modele, typologie, run_id, iteration, memoire, ors_ramasses, turns, success FROM (
+  SELECT *, row_number() OVER (PARTITION BY modele, typologie ORDER BY iteration DESC NULLS LAST,
+         horodatage DESC NULLS LAST, run_id DESC NULLS LAST, memoire DESC NULLS LAST,
+         ors_ramasses DESC NULLS LAST, turns DESC NULLS LAST, success DESC NULLS LAST) AS rn
+  FROM ({_R_SQL}) r WHERE iteration IS NOT NULL) x
+WHERE rn = 1
+"""
+LAST_ITERATION_RUNS_SQL = _LAST_ITERATION_BODY_SQL
+
+KEY_TURNS_SQL = f"""
+WITH {SILVER_CTES_SQL}, last AS ({_LAST_ITERATION_BODY_SQL}),
+t AS (SELECT s.*, lag(direction) OVER (PARTITION BY run_id ORDER BY tour) AS prev_dir
+      FROM silver_turns s WHERE run_id IN (SELECT run_id FROM last)),
+k AS (SELECT l.modele, l.typologie, l.iteration, t.tour,
+             '(' || t.pos_avant_row || ',' || t.pos_avant_col || ')' AS position, t.direction,
+             CASE WHEN t.or_ramasse THEN 'OR RAMASSÉ' WHEN NOT t.bouge THEN 'bloqué' ELSE 'avance' END AS effet,
+             t.raison
+      FROM t JOIN last l ON l.run_id = t.run_id
+      WHERE (t.tour = 1 OR t.or_ramasse OR NOT t.bouge OR t.direction IS DISTINCT FROM t.prev_dir)
+        AND t.raison IS NOT NULL)
+SELECT modele, typologie, iteration, tour, position, direction, effet, raison FROM (
+  SELECT *, row_number() OVER (PARTITION BY modele, typologie ORDER BY tour) AS rn FROM k) x
+WHERE rn <= 8
+"""
+
+POPULATION_SUMMARY_SQL = f"""
+WITH r AS ({_R_SQL})
+SELECT count(*) AS n_runs, count(*) FILTER (WHERE iteration IS NULL) AS n_batch,
+       count(*) FILTER (WHERE iteration IS NOT NULL) AS n_iteratif,
+       (SELECT count(*) FROM game_turns t JOIN r r2 ON t.run_id = r2.run_id) AS n_turns,
+       array_to_string(list_sort(list_distinct(list(modele) FILTER (WHERE modele IS NOT NULL))), ', ')
+         AS modeles
+FROM r
+"""
+
+RUN_TRAJECTORIES_SQL = f"""
+WITH {SILVER_CTES_SQL},
+n AS (SELECT run_id, tour, pos_avant_row, pos_avant_col, pos_apres_row, pos_apres_col,
+             row_number() OVER (PARTITION BY run_id ORDER BY tour) AS step
+      FROM silver_turns)
+SELECT run_id, 0 AS step, tour, pos_avant_row AS "row", pos_avant_col AS col FROM n WHERE step = 1
+UNION ALL
+SELECT run_id, step::INT AS step, tour, pos_apres_row AS "row", pos_apres_col AS col FROM n
+"""

@@ -9,14 +9,19 @@ the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.operators import (
-    audit, gold, grid, local_models, memory, paths, quality, report, responses, rollup, silver,
+    audit, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
 )
+from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
 from gridtrace.session import shared_dir
-from gridtrace.sources import census
+from gridtrace.sources.bronze import table_path
+from gridtrace.streaming import ingest, refresh
+from gridtrace.sources import census, landing
 from gridtrace.sources.bronze import Bronze
 
 
@@ -427,3 +432,91 @@ def response_turn_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_validity_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of responses without a valid decision, per model."""
     return responses.response_validity_by_model(responses.decision_parse(_bronze(spark, data_dir).responses))
+
+
+# ------------------------------------------------------------ streaming
+
+def _stream_root(spark: SparkSession, name: str, *sources: str) -> str:
+    """A stable folder per job and input: a rerun resumes from its checkpoint."""
+    digest = hashlib.sha256("|".join(sources).encode()).hexdigest()[:16]
+    return shared_dir(spark, "streams", name, digest)
+
+
+def runs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze run files into a de-duplicated silver folder."""
+    source = table_path(data_dir, "game_runs")
+    paths = ingest.StreamPaths.under(_stream_root(spark, "runs_stream_ingest", source))
+    ingest.runs_stream_ingest(spark, source, paths)
+    return spark.read.schema(ingest.RUN_SCHEMA).parquet(paths.output)
+
+
+def turns_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze turn files into a silver folder with one row per (run, turn)."""
+    source = table_path(data_dir, "game_turns")
+    paths = ingest.StreamPaths.under(_stream_root(spark, "turns_stream_ingest", source))
+    ingest.turns_stream_ingest(spark, source, paths)
+    return spark.read.schema(ingest.TURN_SCHEMA).parquet(paths.output)
+
+
+def responses_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream responses into validated decisions."""
+    source = table_path(data_dir, "llm_responses")
+    paths = ingest.StreamPaths.under(_stream_root(spark, "responses_stream_parse", source))
+    ingest.responses_stream_parse(spark, source, paths)
+    return spark.read.parquet(paths.output).select(*responses.DECISION_COLUMNS)
+
+
+def daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming daily activity per variant, late rows included."""
+    source = table_path(data_dir, "game_runs")
+    root = _stream_root(spark, "daily_activity_stream", source)
+    ingest.daily_activity_stream(spark, source, root)
+    return ingest.daily_activity_result(spark, root)
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run KPIs kept current from the run and turn streams."""
+    runs_source, turns_source = table_path(data_dir, "game_runs"), table_path(data_dir, "game_turns")
+    root = _stream_root(spark, "gold_incremental_refresh", runs_source, turns_source)
+    refresh.gold_incremental_refresh(spark, runs_source, turns_source, root)
+    return refresh.refreshed_run_kpis(spark, root)
+
+
+# ------------------------------------------------------------ composite jobs and landing
+
+def local_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local-model ranking plus its side datasets, written as tables."""
+    return comparison.local_model_comparison(spark, _bronze(spark, data_dir),
+                                             shared_dir(spark, "local_model_comparison"))
+
+
+def challenge_memory_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Experience memory for every (model, scenario) pair; paths and hints written."""
+    return comparison.challenge_memory_build(spark, _bronze(spark, data_dir),
+                                             shared_dir(spark, "challenge_memory"))
+
+
+def land_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten nested game results into bronze turn rows (runs and quarantine written)."""
+    source = table_path(data_dir, "run_results")
+    root = _stream_root(spark, "land_run_results", source)
+    return landing.land_run_results(_bronze(spark, data_dir).results, f"{root}/game_runs",
+                                    f"{root}/game_turns", f"{root}/quarantine")
+
+
+def full_perception_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short full-perception prompt for every map start position."""
+    return prompts.full_perception_prompt(_bronze(spark, data_dir).cells)
+
+
+def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt text of every logged turn of a known-map run."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    levels = memory.help_level(b.runs)
+    best = memory.best_win(b.runs, b.turns)
+    mem = memory.experience_memory(levels, memory.iterative_history(b.runs),
+                                   memory.visited_cells(b.runs, b.turns), memory.winning_sequence(best, b.turns))
+    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(spark, b.cells),
+                              memory.winning_path(best, b.turns))
+    return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints)

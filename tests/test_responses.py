@@ -8,7 +8,7 @@ import pytest
 
 from gridtrace.plans import queries
 
-from conftest import data_dir
+from conftest_library import data_dir
 
 DIRECTIONS = {"HAUT", "BAS", "GAUCHE", "DROITE"}
 

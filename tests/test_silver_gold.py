@@ -6,7 +6,7 @@ from gridtrace.operators import gold, silver
 from gridtrace.plans import queries
 from gridtrace.sources.schemas import TURN_SCHEMA
 
-from conftest import assert_same_rows
+from conftest_library import assert_same_rows
 
 CASES = [
     (queries.silver_runs, silver.SILVER_RUNS_SQL),
