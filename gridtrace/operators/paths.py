@@ -41,7 +41,7 @@ def bfs(spark: SparkSession, cells: DataFrame, sources: DataFrame, source_key: l
     keys = [*source_key, "map_id"]
     cell_cols = [*keys, "r", "c"]
     passable = passable_cells(cells).repartition("map_id").checkpoint()
-    frontier = sources.select(*cell_cols).distinct().repartition(*keys).checkpoint()
+    frontier = sources.select(*cell_cols).distinct().checkpoint()
     previous = frontier.limit(0)
     levels = [frontier.withColumn("distance", F.lit(0))]
     distance = 0
@@ -51,8 +51,8 @@ def bfs(spark: SparkSession, cells: DataFrame, sources: DataFrame, source_key: l
         reached = (stepped.join(passable, ["map_id", "r", "c"], "left_semi")
                    .join(frontier, cell_cols, "left_anti")
                    .join(previous, cell_cols, "left_anti")
-                   .distinct())
-        reached = reached.repartition(*keys).checkpoint()
+                   .distinct()
+                   .checkpoint())
         if reached.isEmpty():
             break
         distance += 1
@@ -105,8 +105,8 @@ def _indexed_golds(cells: DataFrame) -> DataFrame:
         "map_id", "idx", F.col("_cell.r").alias("r"), F.col("_cell.c").alias("c"))
 
 
-def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:
-    """Optimal steps per map with a player, for the first gold and for all gold.
+def map_path_facts(spark: SparkSession, cells: DataFrame) -> DataFrame:
+    """Gold counts, reachable gold and optimal steps per map with a player, from one BFS.
 
     ``premier`` is the smallest BFS distance to a gold cell.  ``tout`` is the
     shortest open tour player -> all gold: a subset dynamic program over
@@ -128,6 +128,8 @@ def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:
     legs = dist.join(golds.withColumnRenamed("idx", "dst"), ["map_id", "r", "c"], "inner") \
                .select("map_id", "src", "dst", "distance")
     legs = legs.where(F.col("src") != F.col("dst")).checkpoint()
+    reachable = legs.where(F.col("src") == -1).groupBy("map_id").agg(
+        F.count(F.lit(1)).alias("n_or_accessible"))
 
     premier = legs.where(F.col("src") == -1).groupBy("map_id").agg(F.min("distance").alias("premier"))
 
@@ -154,14 +156,20 @@ def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:
     tout = full.groupBy("map_id").agg(F.min("cost").alias("tout"))
 
     out = (p.select("map_id").join(n_gold, "map_id", "left").join(premier, "map_id", "left")
-           .join(tout, "map_id", "left")
-           .withColumn("n_or", F.coalesce(F.col("n_or"), F.lit(0)).cast("long")))
+           .join(tout, "map_id", "left").join(reachable, "map_id", "left")
+           .withColumn("n_or", F.coalesce(F.col("n_or"), F.lit(0)).cast("long"))
+           .withColumn("n_or_accessible", F.coalesce(F.col("n_or_accessible"), F.lit(0)).cast("long")))
     return out.select(
-        "map_id", "n_or",
+        "map_id", "n_or", "n_or_accessible",
         F.when(F.col("n_or") == 0, F.lit(0)).otherwise(F.col("premier")).cast("int").alias("premier"),
         F.when(F.col("n_or") == 0, F.lit(0)).otherwise(F.col("tout")).cast("int").alias("tout"))
 
 
+def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:
+    """Optimal steps per map with a player, for the first gold and for all gold."""
+    return map_path_facts(spark, cells).select("map_id", "n_or", "premier", "tout")
+
+
 def coach_moves(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """For every cell, the step whose neighbour is closest to the map's first gold.
 
