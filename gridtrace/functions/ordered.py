@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtrace.functions.sizing import broadcast_if_small
+
 DEFAULT_BUCKET_SIZE = 1024
 BUCKET = "_bucket"
 
@@ -43,6 +45,18 @@ def keep_first_per_position(df: DataFrame, key: str, order: str, tiebreak: Seque
               .drop("_previous_position"))
 
 
+def long_keys_only(rows: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Rows of keys that span more than one block.
+
+    Only those keys need a summary across blocks.  The set of such keys is
+    small (long runs are rare) and checked before it is broadcast; the semi
+    join sits on window partition keys, so Spark applies it before the
+    shuffle and only rows of long keys travel again.
+    """
+    long_keys = source.where(F.col(BUCKET) >= 1).select(key).distinct()
+    return rows.join(broadcast_if_small(long_keys), key, "left_semi")
+
+
 def _last(arr: Column, k: int) -> Column:
     """The last ``k`` elements of an array (all of them when shorter)."""
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(k - 1), F.lit(1)), k)
@@ -62,7 +76,7 @@ def with_preceding(df: DataFrame, key: str, order: str, values: Sequence[str], k
                .withColumn("_pos_in_bucket", F.row_number().over(w)))
 
     # Tail (last k rows) of every bucket: bounded by bucket_size rows per group.
-    tails = (local.groupBy(key, BUCKET)
+    tails = (long_keys_only(local, df, key).groupBy(key, BUCKET)
                   .agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("_o"), item.alias("_v"))))
                         .alias("_all")))
     tails = tails.select(key, BUCKET, F.transform(_last(F.col("_all"), k), lambda x: x["_v"]).alias("_tail"))
@@ -88,7 +102,7 @@ def with_running_count(df: DataFrame, key: str, order: str, flag: Column, out: s
     hit = F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
     w = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_local_count", F.sum(hit).over(w))
-    totals = df.groupBy(key, BUCKET).agg(F.sum(hit).alias("_block_total"))
+    totals = long_keys_only(df, df, key).groupBy(key, BUCKET).agg(F.sum(hit).alias("_block_total"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select(key, BUCKET,
                            F.coalesce(F.sum("_block_total").over(wb), F.lit(0)).alias("_before"))
@@ -105,7 +119,7 @@ def with_last_before(df: DataFrame, key: str, order: str, value: Column, out: st
     df = df.withColumn("_value", value)
     w = Window.partitionBy(key, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local_last", F.last("_value", ignorenulls=True).over(w))
-    block_last = df.groupBy(key, BUCKET).agg(
+    block_last = long_keys_only(df, df, key).groupBy(key, BUCKET).agg(
         F.max_by(F.col("_value"), F.when(F.col("_value").isNotNull(), F.col(order)))
          .alias("_block_last"))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
