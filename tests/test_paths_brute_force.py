@@ -187,3 +187,106 @@ def test_turn_audit_and_gold_left(spark, sf001, maps):
             got = left[(run_id, t["tour"])]
             assert (got["ors_restants_calc"], got["distance_or_calc"]) == (len(remaining), dist)
     assert set(audit) == expected_keys == set(left)
+
+
+def greedy(dr, dc):
+    if dr == 0 and dc == 0:
+        return None
+    if abs(dr) >= abs(dc):
+        return "BAS" if dr > 0 else "HAUT"
+    return "DROITE" if dc > 0 else "GAUCHE"
+
+
+def known_map(run, key_to_map):
+    key = f"seed:{run['seed']}" if run["typologie"] == "aleatoire" else f"layout:{run['typologie']}"
+    return key_to_map.get(key)
+
+
+def map_keys(maps):
+    return {(f"layout:{m['typologie']}" if m["seed"] is None else f"seed:{m['seed']}"): map_id
+            for map_id, m in maps.items()}
+
+
+def test_greedy_agreement(spark, sf001, maps):
+    runs = {r["run_id"]: r for r in queries.silver_runs(spark, sf001).collect()}
+    key_to_map = map_keys(maps)
+    per_variant = {}
+    turns = {}
+    for t in queries.silver_turns(spark, sf001).collect():
+        turns.setdefault(t["run_id"], []).append(t)
+    for run_id, ts in turns.items():
+        run = runs.get(run_id)
+        if run is None or known_map(run, key_to_map) is None:
+            continue
+        m = maps[known_map(run, key_to_map)]
+        golds = cells_of(m, 3)
+        first_visit = {}
+        for t in sorted(ts, key=lambda x: x["tour"]):
+            first_visit.setdefault((t["pos_apres_row"], t["pos_apres_col"]), t["tour"])
+        stats = per_variant.setdefault(run["variante"], [0, 0])
+        for t in ts:
+            here = (t["pos_avant_row"], t["pos_avant_col"])
+            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"]]
+            if not left:
+                continue
+            g = min(left, key=lambda x: (abs(x[0] - here[0]) + abs(x[1] - here[1]), x[0], x[1]))
+            move = greedy(g[0] - here[0], g[1] - here[1])
+            if move is None:
+                continue
+            stats[0] += 1
+            stats[1] += 1 if t["direction"] == move else 0
+    got = {r["variante"]: (r["n_tours"], r["n_accord"]) for r in queries.greedy_agreement(spark, sf001).collect()}
+    assert got == {k: tuple(v) for k, v in per_variant.items()}
+
+
+def test_logged_optimum_check_and_map_profile(spark, sf001, maps):
+    steps = {r["map_id"]: r for r in queries.optimal_steps(spark, sf001).collect()}
+    reach = {r["map_id"]: r["n_or_accessible"] for r in queries.reachable_gold(spark, sf001).collect()}
+    key_to_map = map_keys(maps)
+    got = {r["run_id"]: r for r in queries.logged_optimum_check(spark, sf001).collect()}
+    runs = queries.silver_runs(spark, sf001).collect()
+    expected_ids = set()
+    for run in runs:
+        map_id = known_map(run, key_to_map)
+        if map_id is None:
+            continue
+        expected_ids.add(run["run_id"])
+        row = got[run["run_id"]]
+        calc = steps[map_id]["premier"] if run["objectif"] == "premier" else steps[map_id]["tout"]
+        assert row["map_id"] == map_id and row["pas_calcule"] == calc
+        assert row["ecart_pas"] == (run["pas_optimaux"] != calc)
+        assert row["n_or_accessible_calcule"] == reach[map_id]
+        assert row["ecart_accessible"] == (run["n_or_accessible"] != reach[map_id])
+    assert set(got) == expected_ids
+    profile = {r["map_id"]: r for r in queries.map_profile(spark, sf001).collect()}
+    for map_id, m in maps.items():
+        p = profile[map_id]
+        n_players, n_gold = len(cells_of(m, 1)), len(cells_of(m, 3))
+        assert (p["n_cells"], p["n_joueurs"], p["n_or"], p["n_ennemis"]) == \
+            (len(m["cells"]), n_players, n_gold, len(cells_of(m, 2)))
+        assert p["n_or_accessible"] == reach.get(map_id, 0)
+        assert p["tout_accessible"] == (n_players == 1 and reach.get(map_id, 0) == n_gold)
+        assert p["complete"] == (len(m["cells"]) == m["taille"] ** 2)
+
+
+def test_turn_hints(spark, sf001, maps):
+    levels = {(r["modele"], r["typologie"]): r["niveau"] for r in queries.help_level(spark, sf001).collect()}
+    paths = {(r["modele"], r["typologie"], r["row"], r["col"]): r["direction"]
+             for r in queries.winning_path(spark, sf001).collect()}
+    coach = {(r["map_id"], r["r"], r["c"]): r["direction"] for r in queries.coach_moves(spark, sf001).collect()}
+    layouts = {m["typologie"]: map_id for map_id, m in maps.items() if m["seed"] is None}
+    expected = {}
+    for (modele, typologie), level in levels.items():
+        if level < 2 or typologie not in layouts:
+            continue
+        map_id = layouts[typologie]
+        for (r, c) in maps[map_id]["cells"]:
+            own = paths.get((modele, typologie, r, c)) if level == 3 else None
+            if own is not None:
+                expected[(modele, typologie, r, c)] = (own, "victoire")
+            else:
+                hint = coach.get((map_id, r, c))
+                expected[(modele, typologie, r, c)] = (hint, "coach" if hint else None)
+    got = {(r["modele"], r["typologie"], r["r"], r["c"]): (r["hint"], r["source"])
+           for r in queries.turn_hints(spark, sf001).collect()}
+    assert got == expected
