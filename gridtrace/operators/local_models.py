@@ -8,7 +8,7 @@ challenge with memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import LOCAL_BRAIN, as_int01, position_text, ratio
@@ -28,6 +28,15 @@ def local_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("cerveau") == LOCAL_BRAIN)
 
 
+def _lot() -> Column:
+    return F.when(F.col("iteration").isNull(), F.lit("batch")).otherwise(F.lit("iteratif"))
+
+
+def local_run_listing(runs: DataFrame) -> DataFrame:
+    """Every row of R with the listing columns and its lot (batch or iterative)."""
+    return local_runs(runs).select(*REFERENCE_COLUMNS, _lot().alias("lot"))
+
+
 def reference_run_set(runs: DataFrame) -> DataFrame:
     """Batch rows of R when R has any, else all of R, with their lot.
 
@@ -36,9 +45,8 @@ def reference_run_set(runs: DataFrame) -> DataFrame:
     """
     r = local_runs(runs)
     has_batch = r.where(F.col("iteration").isNull()).exists()
-    lot = F.when(F.col("iteration").isNull(), F.lit("batch")).otherwise(F.lit("iteratif"))
     return (r.where(F.col("iteration").isNull() | ~has_batch)
-             .select(*REFERENCE_COLUMNS, lot.alias("lot")))
+             .select(*REFERENCE_COLUMNS, _lot().alias("lot")))
 
 
 def gold_progress_by_turn(reference: DataFrame, turns: DataFrame) -> DataFrame:
@@ -204,6 +212,12 @@ WHERE iteration IS NULL OR NOT EXISTS (SELECT 1 FROM ({_R_SQL}) r2 WHERE r2.iter
 """
 REFERENCE_RUN_SET_SQL = _REFERENCE_BODY_SQL
 
+LOCAL_RUN_LISTING_SQL = f"""
+SELECT run_id, modele, typologie, iteration, memoire, success, ors_ramasses, n_or_initial, turns,
+       invalides, latence_moyenne_ms, CASE WHEN iteration IS NULL THEN 'batch' ELSE 'iteratif' END AS lot
+FROM ({_R_SQL}) r
+"""
+
 GOLD_PROGRESS_BY_TURN_SQL = f"""
 WITH ref AS ({_REFERENCE_BODY_SQL})
 SELECT ref.modele, t.tour, avg(ref.n_or_initial - t.ors_restants) AS or_cumule_moyen,

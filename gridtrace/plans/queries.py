@@ -216,6 +216,11 @@ def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ local models
 
+def local_run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every local-model run row as landed, with its lot."""
+    return local_models.local_run_listing(_bronze(spark, data_dir).runs)
+
+
 def reference_run_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-model runs split into batch and iterative, with the reference set."""
     return local_models.reference_run_set(_bronze(spark, data_dir).runs)
