@@ -8,6 +8,12 @@ previous rows; the first rows of a bucket get the tail of the preceding
 non-empty buckets from a small per-bucket summary (at most one row per
 bucket, a tail of at most ``k`` values), joined back on ``(key, bucket)``.
 Every task therefore handles at most ``bucket_size`` positions of one key.
+
+Which keys are long is best found on the raw input, where only the key and
+position columns are read and ``position >= bucket_size`` reaches the
+parquet scan (row groups of short runs are skipped).  :func:`flag_long_keys`
+stores that answer in a column; the helpers below use it when present
+instead of deriving the set again from their (possibly windowed) input.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from gridtrace.functions.sizing import broadcast_if_small
 
 DEFAULT_BUCKET_SIZE = 1024
 BUCKET = "_bucket"
+# Row flag: the row's key has positions beyond the first block (default block size).
+LONG = "_long"
 
 
 def with_bucket(df: DataFrame, order: str, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
@@ -45,16 +53,48 @@ def keep_first_per_position(df: DataFrame, key: str, order: str, tiebreak: Seque
               .drop("_previous_position"))
 
 
+def block_columns(df: DataFrame) -> list[str]:
+    """The bucket column, plus the long-key flag when ``df`` carries it."""
+    return [BUCKET, *([LONG] if LONG in df.columns else [])]
+
+
+def long_keys(raw: DataFrame, key: str, order: str,
+              bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Distinct keys with a position beyond the first block, from raw rows.
+
+    Reads only ``key`` and ``order``; the position predicate is pushed to
+    the scan.
+    """
+    return (raw.where(F.col(key).isNotNull() & (F.col(order) >= F.lit(bucket_size)))
+               .select(key).distinct())
+
+
+def flag_long_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add the :data:`LONG` flag from a set of long keys.
+
+    The set is small (long runs are rare) and broadcast only after a bounded
+    count proves it; the broadcast join keeps the rows' partitioning, so
+    later windows on ``(key, bucket)`` reuse the same exchange.  A key set
+    that is a superset of the truly long keys is safe: an extra key only
+    gets a summary it does not need.
+    """
+    marked = keys.select(key, F.lit(True).alias(LONG))
+    return (df.join(broadcast_if_small(marked), key, "left")
+              .withColumn(LONG, F.coalesce(F.col(LONG), F.lit(False))))
+
+
 def long_keys_only(rows: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Rows of keys that span more than one block.
 
-    Only those keys need a summary across blocks.  The set of such keys is
-    small (long runs are rare) and checked before it is broadcast; the semi
-    join sits on window partition keys, so Spark applies it before the
-    shuffle and only rows of long keys travel again.
+    Only those keys need a summary across blocks.  With the :data:`LONG`
+    flag this is a plain filter.  Without it the set of such keys is
+    derived from ``source``, checked before it is broadcast, and applied as
+    a semi join on the window partition key.
     """
-    long_keys = source.where(F.col(BUCKET) >= 1).select(key).distinct()
-    return rows.join(broadcast_if_small(long_keys), key, "left_semi")
+    if LONG in rows.columns:
+        return rows.where(F.col(LONG))
+    keys = source.where(F.col(BUCKET) >= 1).select(key).distinct()
+    return rows.join(broadcast_if_small(keys), key, "left_semi")
 
 
 def _last(arr: Column, k: int) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import as_int01, ratio
-from gridtrace.functions.ordered import BUCKET, with_preceding
+from gridtrace.functions.ordered import block_columns, with_preceding
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators.silver import SILVER_CTES_SQL
 
@@ -93,7 +93,7 @@ def rolling_gold_distance(silver_runs: DataFrame, silver_turns_bucketed: DataFra
     a very long run spread over many tasks.
     """
     kept = silver_turns_bucketed.where(F.col("distance_or").isNotNull()).select(
-        "run_id", "tour", "distance_or", BUCKET)
+        "run_id", "tour", "distance_or", *block_columns(silver_turns_bucketed))
     framed = with_preceding(kept, "run_id", "tour", ["distance_or"], k=2, out="_prev")
     total = F.aggregate(F.col("_prev"), F.lit(0).cast("long"),
                         lambda acc, x: acc + x["distance_or"].cast("long"))

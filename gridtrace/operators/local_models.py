@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import LOCAL_BRAIN, as_int01, position_text, ratio
-from gridtrace.functions.ordered import BUCKET, with_preceding, with_running_count
+from gridtrace.functions.ordered import block_columns, with_preceding, with_running_count
 from gridtrace.operators.silver import SILVER_CTES_SQL
 
 REFERENCE_COLUMNS = [
@@ -135,7 +135,8 @@ def run_trajectories(silver_turns_bucketed: DataFrame) -> DataFrame:
     is numbered without a single-task window.
     """
     base = silver_turns_bucketed.select("run_id", "tour", "pos_avant_row", "pos_avant_col",
-                                        "pos_apres_row", "pos_apres_col", BUCKET)
+                                        "pos_apres_row", "pos_apres_col",
+                                        *block_columns(silver_turns_bucketed))
     numbered = with_running_count(base, "run_id", "tour", F.lit(True), "step")
     after = numbered.select("run_id", F.col("step").cast("int").alias("step"), "tour",
                             F.col("pos_apres_row").alias("row"), F.col("pos_apres_col").alias("col"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import TYPOLOGIES, as_int01, ratio
 from gridtrace.functions.ordered import (
-    BUCKET, with_last_before, with_preceding, with_running_count,
+    BUCKET, block_columns, with_last_before, with_preceding, with_running_count,
 )
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators.gold import GOLD_CTES_SQL
@@ -121,7 +121,8 @@ def move_history(silver_turns_bucketed: DataFrame, length: int = HISTORY_LENGTH)
     turn then takes that window from the last valid turn strictly before it.
     Invalid turns add nothing but still take a turn.
     """
-    base = silver_turns_bucketed.select("run_id", "tour", "direction", BUCKET)
+    base = silver_turns_bucketed.select("run_id", "tour", "direction",
+                                        *block_columns(silver_turns_bucketed))
     valid = base.where(F.col("direction").isNotNull())
     framed = with_preceding(valid, "run_id", "tour", ["direction"], k=length - 1, out="_prev")
     after = framed.select(

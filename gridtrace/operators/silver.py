@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import NO_MODEL, variant_key
-from gridtrace.functions.ordered import BUCKET, keep_first_per_position, with_preceding
+from gridtrace.functions.ordered import (
+    BUCKET, LONG, flag_long_keys, keep_first_per_position, long_keys, with_preceding,
+)
 
 SILVER_RUN_COLUMNS = [
     "run_id", "schema_version", "horodatage", "cerveau", "modele", "rayon_vision", "variante",
@@ -94,8 +96,9 @@ def useless_move(direction, or_ramasse, distance, previous):
 
 
 def silver_turns_bucketed(turns: DataFrame) -> DataFrame:
-    """Silver turns, still carrying the bucket column of their partitioning."""
-    dedup = dedup_turns(turns)
+    """Silver turns, still carrying the bucket column of their partitioning
+    and the flag of runs longer than one block (found on the raw turns)."""
+    dedup = flag_long_keys(dedup_turns(turns), "run_id", long_keys(turns, "run_id", "tour"))
     with_prev = with_preceding(dedup, "run_id", "tour", ["distance_or"], k=1, out="_prev")
     prec = F.element_at(F.col("_prev"), -1)["distance_or"]
     enriched = with_prev.withColumn(
@@ -105,7 +108,7 @@ def silver_turns_bucketed(turns: DataFrame) -> DataFrame:
         useless_move(F.col("direction"), F.col("or_ramasse"), F.col("distance_or"),
                      F.col("distance_or_prec")))
     enriched = enriched.withColumn("bloque", F.col("direction").isNotNull() & ~F.col("bouge"))
-    return enriched.select(*SILVER_TURN_COLUMNS, BUCKET)
+    return enriched.select(*SILVER_TURN_COLUMNS, BUCKET, LONG)
 
 
 def silver_turns(turns: DataFrame) -> DataFrame:

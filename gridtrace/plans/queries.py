@@ -18,6 +18,7 @@ from gridtrace.operators import (
 )
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
+from gridtrace.functions.ordered import BUCKET, LONG
 from gridtrace.session import shared_dir
 from gridtrace.sources.bronze import table_path
 from gridtrace.streaming import ingest, refresh
@@ -91,7 +92,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _bronze(spark, data_dir)
     g = _gold(b)
     models = quality.models_from_tables(
-        g["silver_runs"], g["silver_turns"].drop("_bucket"), g["run_kpis"],
+        g["silver_runs"], g["silver_turns"].drop(BUCKET, LONG), g["run_kpis"],
         g["scenario_variant_kpis"], g["rolling_gold_distance"], b.registry)
     out = shared_dir(spark, "quality_checks")
     quality.run_checks(models).write.mode("overwrite").parquet(out)

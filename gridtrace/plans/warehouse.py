@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrace.functions.ordered import BUCKET
+from gridtrace.functions.ordered import BUCKET, LONG
 from gridtrace.operators import gold, quality, report, silver
 from gridtrace.sources.bronze import Bronze
 
@@ -56,7 +56,7 @@ def build_tables(bronze: Bronze, wh: Warehouse) -> None:
 def check_results(wh: Warehouse) -> DataFrame:
     """Run the declared checks over the written tables."""
     models = quality.models_from_tables(
-        wh.read("silver_runs").drop(BUCKET), wh.read("silver_turns").drop(BUCKET),
+        wh.read("silver_runs").drop(BUCKET), wh.read("silver_turns").drop(BUCKET, LONG),
         wh.read("run_kpis"), wh.read("scenario_variant_kpis"), wh.read("rolling_gold_distance"),
         wh.read("model_registry"))
     return quality.run_checks(models)
