@@ -36,23 +36,31 @@ def bfs(spark: SparkSession, cells: DataFrame, sources: DataFrame, source_key: l
     ``sources`` has ``map_id``, ``r``, ``c`` and the ``source_key`` columns that
     tell sources of one map apart.  Returns ``source_key + [map_id, r, c,
     distance]``, the source itself included with distance 0.
+
+    A round places the neighbours of the frontier (candidates) and the last
+    two frontiers (seen) by cell, keeps the (source, cell) pairs with no
+    seen row, and keeps those on passable cells with a semi join that reuses
+    the same cell partitioning: two exchanges per round, one of them the
+    passable cells.
     """
     ensure_checkpoint_dir(spark)
     keys = [*source_key, "map_id"]
     cell_cols = [*keys, "r", "c"]
-    passable = passable_cells(cells).repartition("map_id").checkpoint()
+    passable = passable_cells(cells).checkpoint()
     frontier = sources.select(*cell_cols).distinct().checkpoint()
     previous = frontier.limit(0)
     levels = [frontier.withColumn("distance", F.lit(0))]
     distance = 0
     while True:
-        stepped = frontier.select(*keys, "r", "c", F.explode(moves_array()).alias("_m")).select(
-            *keys, (F.col("r") + F.col("_m.dr")).alias("r"), (F.col("c") + F.col("_m.dc")).alias("c"))
-        reached = (stepped.join(passable, ["map_id", "r", "c"], "left_semi")
-                   .join(frontier, cell_cols, "left_anti")
-                   .join(previous, cell_cols, "left_anti")
-                   .distinct()
-                   .checkpoint())
+        candidates = frontier.select(*keys, "r", "c", F.explode(moves_array()).alias("_m")).select(
+            *keys, (F.col("r") + F.col("_m.dr")).alias("r"), (F.col("c") + F.col("_m.dc")).alias("c"),
+            F.lit(True).alias("_new"))
+        seen = frontier.unionByName(previous).select(*cell_cols, F.lit(False).alias("_new"))
+        fresh = (candidates.unionByName(seen)
+                 .repartition("map_id", "r", "c")
+                 .groupBy(*cell_cols).agg(F.min("_new").alias("_new"))
+                 .where(F.col("_new")).select(*cell_cols))
+        reached = fresh.join(passable, ["map_id", "r", "c"], "left_semi").select(*cell_cols).checkpoint()
         if reached.isEmpty():
             break
         distance += 1
