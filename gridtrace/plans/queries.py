@@ -18,6 +18,7 @@ from gridtrace.operators import (
 )
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
+from gridtrace.plans.warehouse import Warehouse
 from gridtrace.functions.ordered import BUCKET, LONG
 from gridtrace.session import shared_dir
 from gridtrace.sources.bronze import table_path
@@ -516,9 +517,17 @@ def full_perception_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt text of every logged turn of a known-map run."""
+    """The prompt text of every logged turn of a known-map run.
+
+    Silver turns feed three parts of the prompt (the turn itself, the gold
+    left, the last moves); they are written once to the shared folder so
+    each part reads only its columns instead of recomputing the windows.
+    """
     b = _bronze(spark, data_dir)
     runs, turns = _silver(b)
+    wh = Warehouse(spark, shared_dir(spark, "prompt_render_batch"))
+    wh.write(turns, "silver_turns")
+    turns = wh.read("silver_turns")
     levels = memory.help_level(b.runs)
     best = memory.best_win(b.runs, b.turns)
     mem = memory.experience_memory(levels, memory.iterative_history(b.runs),

@@ -290,3 +290,78 @@ def test_turn_hints(spark, sf001, maps):
     got = {(r["modele"], r["typologie"], r["r"], r["c"]): (r["hint"], r["source"])
            for r in queries.turn_hints(spark, sf001).collect()}
     assert got == expected
+
+
+def py_list(items):
+    return "[" + ", ".join(items) + "]"
+
+
+def test_prompt_render_state(spark, sf001, maps):
+    runs = {r["run_id"]: r for r in queries.silver_runs(spark, sf001).collect()}
+    turns = {}
+    for t in queries.silver_turns(spark, sf001).collect():
+        turns.setdefault(t["run_id"], []).append(t)
+    got = {(r["run_id"], r["tour"]): r["prompt"] for r in queries.prompt_render_batch(spark, sf001).collect()}
+    key_to_map = map_keys(maps)
+    expected_keys = set()
+    checked = {"vision": 0, "full": 0}
+    for run_id, run in runs.items():
+        map_id = known_map(run, key_to_map)
+        if map_id is None or run_id not in turns:
+            continue
+        m = maps[map_id]
+        n = m["taille"]
+        golds = cells_of(m, 3)
+        enemies = cells_of(m, 2)
+        ordered = sorted(turns[run_id], key=lambda t: t["tour"])
+        first_visit = {}
+        for t in ordered:
+            first_visit.setdefault((t["pos_apres_row"], t["pos_apres_col"]), t["tour"])
+        played = []
+        for t in ordered:
+            expected_keys.add((run_id, t["tour"]))
+            prompt = got[(run_id, t["tour"])]
+            pr, pc = t["pos_avant_row"], t["pos_avant_col"]
+            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"]]
+            if run["rayon_vision"] is not None:
+                k = run["rayon_vision"]
+                lines = []
+                for i in range(-k, k + 1):
+                    line = ""
+                    for j in range(-k, k + 1):
+                        r, c = pr + i, pc + j
+                        entity = m["cells"].get((r, c)) if 0 <= r < n and 0 <= c < n else None
+                        if not (0 <= r < n and 0 <= c < n):
+                            line += "#"
+                        elif (r, c) == (pr, pc):
+                            line += "J"
+                        elif entity is None:
+                            line += "#"
+                        elif entity == 2:
+                            line += "E"
+                        elif entity == 3:
+                            line += "." if first_visit.get((r, c), 10 ** 9) < t["tour"] else "$"
+                        else:
+                            line += "."
+                    lines.append(line)
+                side = 2 * k + 1
+                assert f"Vision {side}x{side} (J au centre) :\n" + "\n".join(lines) + "\n" in prompt
+                assert f"Position de J (ligne, colonne) : ({pr}, {pc}) sur une grille de {n}x{n}.\n" in prompt
+                assert f"$ restants sur la grille : {len(left)}.\n" in prompt
+                history = py_list(f"'{d}'" for d in played[-8:])
+                assert f"Derniers coups joués : {history}\n" in prompt, (run_id, t["tour"])
+                checked["vision"] += 1
+            else:
+                gd = [abs(g[0] - pr) + abs(g[1] - pc) for g in left]
+                ed = [abs(e[0] - pr) + abs(e[1] - pc) for e in enemies]
+                near = min(((abs(g[0] - pr) + abs(g[1] - pc), g) for g in left), default=None)
+                dr, dc = (near[1][0] - pr, near[1][1] - pc) if near else (0, 0)
+                perception = (f"{{'ennemies_distances': {py_list(map(str, ed))}, 'ennemies_count': {len(ed)}, "
+                              f"'golds_distances': {py_list(map(str, gd))}, 'golds_count': {len(gd)}, "
+                              f"'nearest_gold_delta': {{'row': {dr}, 'col': {dc}}}}}")
+                assert f"Perception: {perception}\n" in prompt, (run_id, t["tour"])
+                checked["full"] += 1
+            if t["direction"] is not None:
+                played.append(t["direction"])
+    assert set(got) == expected_keys
+    assert checked["vision"] > 0 and checked["full"] > 0
