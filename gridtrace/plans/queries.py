@@ -405,7 +405,8 @@ def experience_memory(spark: SparkSession, data_dir: str) -> DataFrame:
 def turn_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cell hints for the next game of each coached pair."""
     b = _bronze(spark, data_dir)
-    return memory.turn_hints(memory.help_level(b.runs), b.cells, paths.coach_moves(spark, b.cells),
+    return memory.turn_hints(memory.help_level(b.runs), b.cells,
+                             paths.coach_moves(spark, memory.layout_cells(b.cells)),
                              memory.winning_path(memory.best_win(b.runs, b.turns), b.turns))
 
 
@@ -532,6 +533,6 @@ def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     best = memory.best_win(b.runs, b.turns)
     mem = memory.experience_memory(levels, memory.iterative_history(b.runs),
                                    memory.visited_cells(b.runs, b.turns), memory.winning_sequence(best, b.turns))
-    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(spark, b.cells),
+    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(spark, memory.layout_cells(b.cells)),
                               memory.winning_path(best, b.turns))
     return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints)
