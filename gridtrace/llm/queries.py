@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrace.llm import mixing, packing, quality
+from gridtrace.llm import language, mixing, packing, quality, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,26 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.cut_documents(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"])
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, n_pieces=docs.count())
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products for every vector whose id is divisible by 50."""
+    return vector_search.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _fold(n: int) -> Column:
+    """A document's fold among ``n``, from its id alone."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; fold 2 of 4 is held out from training."""
+    found = language.identify_languages(_table(spark, data_dir, "documents"), may_learn=_fold(4) != 2)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document; fold 0 of 5 is held out from training."""
+    scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
+                                     may_learn=_fold(5) != 0)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
