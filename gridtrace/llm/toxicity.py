@@ -14,7 +14,7 @@ extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ from gridtrace.session import ensure_checkpoint_dir
 
 SAMPLE_PER_CLASS = 5_000
 LEXICON_WORDS = 300
+STEM_CHARS = (4, 5, 6, 7)
 # Words that address the reader, in English, French, German and Spanish.
 SECOND_PERSON = ("you", "your", "yours", "tu", "toi", "vous", "votre", "du", "dich", "dir", "dein", "usted", "ustedes", "ti")
 # Letters that digits and symbols stand for.
@@ -44,39 +45,46 @@ _PLAIN_CODES = LOWER_CODES.copy()
 _PLAIN_CODES[[ord(c) for c in STAND_INS]] = LOWER_CODES[[ord(c) for c in STAND_INS.values()]]
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    """Sorted hashes of words, comparable with those of words in texts."""
-    found = [LOWER_CODES[np.frombuffer(w.encode(), np.uint8)] for w in words]
-    return np.sort(np.array([span_hashes(prefix_sums(c), np.array([0]), np.array([len(c)]))[0] for c in found], np.uint64))
+def hash_words(words: Sequence[str]) -> dict[int, np.ndarray]:
+    """Sorted hashes of words by their length in bytes, comparable with those of words in texts."""
+    by_length: dict[int, list[int]] = {}
+    for codes in (LOWER_CODES[np.frombuffer(w.encode(), np.uint8)] for w in words):
+        hashed = span_hashes(prefix_sums(codes), np.array([0]), np.array([len(codes)]))[0]
+        by_length.setdefault(len(codes), []).append(hashed)
+    return {length: np.sort(np.array(hashes, np.uint64)) for length, hashes in by_length.items()}
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros(len(values), bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+def _found(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: dict[int, np.ndarray], whole: bool) -> np.ndarray:
+    """Which tokens are (``whole``) or begin with a known word."""
+    found = np.zeros(len(starts), bool)
+    for length, hashes in known.items():
+        some = np.flatnonzero(ends - starts == length if whole else ends - starts >= length)
+        values = span_hashes(sums, starts[some], starts[some] + length)
+        found[some] |= hashes[np.minimum(np.searchsorted(hashes, values), len(hashes) - 1)] == values
+    return found
 
 
-def features(block: TextBlock, lexicon: np.ndarray, address: np.ndarray) -> np.ndarray:
+def features(block: TextBlock, lexicon: dict[int, np.ndarray], address: dict[int, np.ndarray]) -> np.ndarray:
     """One row of features per document."""
     data = block.data
     letter = _LETTER[data]
     starts, ends, at = block.spans(letter | _STAND_IN[data])
-    hashes = span_hashes(prefix_sums(_PLAIN_CODES[data]), starts, ends)
+    sums = prefix_sums(_PLAIN_CODES[data])
     mixed_bytes = np.r_[0, np.cumsum(_STAND_IN[data])]
     letters = np.r_[0, np.cumsum(letter)]
     capitals = np.r_[0, np.cumsum(_CAPITAL[data])]
     mixed = (mixed_bytes[ends] > mixed_bytes[starts]) & (letters[ends] > letters[starts])
-    hit = _among(hashes, lexicon)
+    hit = _found(sums, starts, ends, lexicon, whole=False)
     shouted = (capitals[ends] - capitals[starts] == ends - starts) & (ends - starts > 2)
-    addressed = np.flatnonzero(_among(hashes, address))
+    addressed = np.flatnonzero(_found(sums, starts, ends, address, whole=True))
     hits = np.flatnonzero(hit)
-    near = np.zeros(len(hashes), bool)
+    near = np.zeros(len(starts), bool)
     if len(addressed):
         place = np.searchsorted(addressed, hits)
         gap = np.minimum(np.abs(addressed[np.minimum(place, len(addressed) - 1)] - hits),
                          np.abs(addressed[np.maximum(place - 1, 0)] - hits))
         near[hits[gap <= 5]] = True
-    crowd = np.zeros(len(hashes), np.int64)
+    crowd = np.zeros(len(starts), np.int64)
     crowd[hits] = np.searchsorted(hits, hits + 20) - np.arange(len(hits))
 
     per_doc = lambda flags, edges: np.diff(np.r_[0, np.cumsum(flags)][edges])
@@ -165,21 +173,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, may_learn: Column, per_c
 
 
 def learn_lexicon(sample: DataFrame, n_words: int = LEXICON_WORDS) -> list[str]:
-    """Words that occur in many more toxic than other documents of the sample, strongest first."""
-    found = F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+")))
+    """Words and word beginnings that occur in many more toxic than other documents of the sample.
+
+    Insults are inflected and compounded, so beginnings of ``STEM_CHARS``
+    letters count besides whole words; one that starts with another is left out.
+    """
+    token = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
+    stems = F.flatten(F.transform(token, lambda w: F.array(w, *[F.left(w, F.lit(n)) for n in STEM_CHARS])))
     toxic = F.sum("toxic")
     odds = (toxic + 0.1) / (F.count("*") - toxic + 0.1)
-    rows = (sample.select("toxic", found.alias("word")).where(F.length("word") > 2).groupBy("word")
-                  .agg(toxic.alias("toxic"), odds.alias("odds"))
-                  .where((F.col("toxic") >= 5) & (F.col("odds") > 5)).orderBy(F.desc("odds"), "word").limit(n_words).collect())
-    return [row["word"] for row in rows]
+    rows = (sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem")).where(F.length("stem") >= min(STEM_CHARS))
+                  .groupBy("stem").agg(toxic.alias("toxic"), odds.alias("odds"))
+                  .where((F.col("toxic") >= 4) & (F.col("odds") > 12)).orderBy(F.desc("odds"), "stem").limit(10 * n_words).collect())
+    kept: list[str] = []
+    for stem in sorted((row["stem"] for row in rows), key=len):
+        if not stem.startswith(tuple(kept)):
+            kept.append(stem)
+    rank = {row["stem"]: i for i, row in enumerate(rows)}
+    return sorted(kept, key=rank.get)[:n_words]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
     """``doc_id, score`` for all documents, fitted on labels where ``may_learn`` (of ``doc_id``) holds."""
     ensure_checkpoint_dir(docs.sparkSession)
     sample = labelled_sample(docs, labels, may_learn, per_class).checkpoint()
-    lexicon, address = hash_words(learn_lexicon(sample)), hash_words(list(SECOND_PERSON))
+    lexicon, address = hash_words(learn_lexicon(sample)), hash_words(SECOND_PERSON)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
