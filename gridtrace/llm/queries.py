@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrace.llm import language, mixing, packing, quality, toxicity, vector_search
+from gridtrace.llm import jaccard_join, language, mixing, packing, quality, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"),
                                      may_learn=_fold(5) != 0)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component among documents that share 80 % of their 5-word shingles."""
+    found = jaccard_join.jaccard_components(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id")
