@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrace.llm import jaccard_join, language, mixing, packing, quality, toxicity, vector_search
+from gridtrace.llm import jaccard_join, language, mixing, packing, passages, quality, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component among documents that share 80 % of their 5-word shingles."""
     found = jaccard_join.jaccard_components(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat a passage of a smaller document."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
