@@ -44,6 +44,7 @@ from gridtrace.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 FAMILY_ROWS = 4_096
+BATCH_DOCS = 2_000  # documents whose shingles are in memory together
 BROADCAST_IDS = 2_000_000  # 16 MB of ids
 MOST = 255  # document frequencies beyond this count as equal
 
@@ -77,7 +78,8 @@ def documents_with_frequencies(docs: DataFrame, size: int, percent: int) -> Data
     bits = ranges.bit_length() - 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        for number, batch in enumerate(batches):
+        parts = (batch.slice(at, BATCH_DOCS) for batch in batches for at in range(0, batch.num_rows, BATCH_DOCS))
+        for number, batch in enumerate(parts):
             sets = list(shingle_sets(batch["text"], size))
             name = (TaskContext.get().partitionId() << 32) + number
             sizes = np.array([len(s) for s in sets])
