@@ -224,7 +224,7 @@ def reject_unknown_typologies(spark: SparkSession, typologies: DataFrame) -> Non
     unknown = (typologies.select("typologie").distinct()
                .join(F.broadcast(accepted), "typologie", "left_anti")
                .where(F.col("typologie").isNotNull()))
-    names = sorted(r["typologie"] for r in unknown.limit(100).collect())
+    names = sorted(r["typologie"] for r in unknown.collect())
     if names:
         raise UnknownTypologyError(f"unknown typologie(s) in the plan: {', '.join(names)}")
 

@@ -20,7 +20,7 @@ from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
 from gridtrace.plans.warehouse import Warehouse
 from gridtrace.functions.ordered import BUCKET, LONG
-from gridtrace.session import shared_dir
+from gridtrace.session import fresh_dir, shared_dir
 from gridtrace.sources.bronze import table_path
 from gridtrace.streaming import ingest, refresh
 from gridtrace.sources import census, landing
@@ -79,24 +79,25 @@ def _gold(b: Bronze) -> dict[str, DataFrame]:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze to silver and gold tables with declared checks (tables overwritten)."""
-    return warehouse.warehouse_build(spark, _bronze(spark, data_dir), shared_dir(spark, "warehouse"))
+    return warehouse.warehouse_build(spark, _bronze(spark, data_dir), fresh_dir(spark, "warehouse"))
 
 
 def benchmark_report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report datasets from gold, stopping when a declared check fails."""
     return warehouse.benchmark_report_build(spark, _bronze(spark, data_dir),
-                                            shared_dir(spark, "report"))
+                                            fresh_dir(spark, "report"))
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 26 declared checks; results written, failures signalled in the table."""
+    """The 26 declared checks; results written, and a warning raised when any of them fails."""
     b = _bronze(spark, data_dir)
     g = _gold(b)
     models = quality.models_from_tables(
         g["silver_runs"], g["silver_turns"].drop(BUCKET, LONG), g["run_kpis"],
         g["scenario_variant_kpis"], g["rolling_gold_distance"], b.registry)
-    out = shared_dir(spark, "quality_checks")
+    out = fresh_dir(spark, "quality_checks")
     quality.run_checks(models).write.mode("overwrite").parquet(out)
+    quality.warn_on_failures(spark.read.parquet(out))
     return spark.read.parquet(out)
 
 
@@ -115,7 +116,7 @@ def turns_version_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_conformance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of required columns; non-conforming rows go to quarantine."""
     b = _bronze(spark, data_dir)
-    census.write_quarantine(b.runs, b.turns, shared_dir(spark, "bronze_quarantine"))
+    census.write_quarantine(b.runs, b.turns, fresh_dir(spark, "bronze_quarantine"))
     return census.conformance_counts(b.runs, b.turns)
 
 
@@ -420,7 +421,7 @@ def last_json_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_parse_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated decision per response; the decisions table is written too."""
     decisions = responses.decision_parse_batch(_bronze(spark, data_dir).responses)
-    out = shared_dir(spark, "decisions")
+    out = fresh_dir(spark, "decisions")
     decisions.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -495,13 +496,13 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-model ranking plus its side datasets, written as tables."""
     return comparison.local_model_comparison(spark, _bronze(spark, data_dir),
-                                             shared_dir(spark, "local_model_comparison"))
+                                             fresh_dir(spark, "local_model_comparison"))
 
 
 def challenge_memory_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Experience memory for every (model, scenario) pair; paths and hints written."""
     return comparison.challenge_memory_build(spark, _bronze(spark, data_dir),
-                                             shared_dir(spark, "challenge_memory"))
+                                             fresh_dir(spark, "challenge_memory"))
 
 
 def land_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,7 +527,7 @@ def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     b = _bronze(spark, data_dir)
     runs, turns = _silver(b)
-    wh = Warehouse(spark, shared_dir(spark, "prompt_render_batch"))
+    wh = Warehouse(spark, fresh_dir(spark, "prompt_render_batch"))
     wh.write(turns, "silver_turns")
     turns = wh.read("silver_turns")
     levels = memory.help_level(b.runs)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrace.functions.ordered import BUCKET, LONG
+from gridtrace.functions.ordered import with_bucket
 from gridtrace.operators import gold, quality, report, silver
 from gridtrace.sources.bronze import Bronze
 
@@ -34,18 +34,12 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
 
-TABLES = ["silver_runs", "silver_turns", "run_kpis", "scenario_variant_kpis",
-          "rolling_gold_distance", "model_registry"]
-
-
 def build_tables(bronze: Bronze, wh: Warehouse) -> None:
     """Write silver runs and turns, then gold tables computed from them."""
     wh.write(silver.silver_runs(bronze.runs), "silver_runs")
-    # Silver turns keep their turn-block column on disk so the gold steps can
-    # partition long runs by (run, block) without recomputing it.
-    wh.write(silver.silver_turns_bucketed(bronze.turns), "silver_turns")
+    wh.write(silver.silver_turns(bronze.turns), "silver_turns")
     runs = wh.read("silver_runs")
-    turns = wh.read("silver_turns")
+    turns = with_bucket(wh.read("silver_turns"), "tour")
     wh.write(gold.run_kpis(runs, turns), "run_kpis")
     wh.write(gold.rolling_gold_distance(runs, turns), "rolling_gold_distance")
     wh.write(gold.scenario_variant_kpis(wh.read("run_kpis"), bronze.registry),
@@ -56,7 +50,7 @@ def build_tables(bronze: Bronze, wh: Warehouse) -> None:
 def check_results(wh: Warehouse) -> DataFrame:
     """Run the declared checks over the written tables."""
     models = quality.models_from_tables(
-        wh.read("silver_runs").drop(BUCKET), wh.read("silver_turns").drop(BUCKET, LONG),
+        wh.read("silver_runs"), wh.read("silver_turns"),
         wh.read("run_kpis"), wh.read("scenario_variant_kpis"), wh.read("rolling_gold_distance"),
         wh.read("model_registry"))
     return quality.run_checks(models)
@@ -74,10 +68,6 @@ def warehouse_build(spark: SparkSession, bronze: Bronze, root: str) -> DataFrame
     return wh.read("scenario_variant_kpis").select(*gold.SCENARIO_COLUMNS)
 
 
-REPORT_DATASETS = ["report_run_count", "report_tradeoff", "report_convergence", "report_bars",
-                   "report_sections", "report_kpi_table"]
-
-
 def benchmark_report_build(spark: SparkSession, bronze: Bronze, root: str) -> DataFrame:
     """Report datasets from gold; stops with an error listing failed checks.
 
