@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtrace.llm import jaccard_join, language, mixing, packing, passages, quality, toxicity, vector_search
+from gridtrace.llm import jaccard_join, language, mixing, packing, passages, quality, substring_dedup, toxicity, vector_search
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat a passage of a smaller document."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that a smaller document has."""
+    cut = substring_dedup.remove_repeated_substrings(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
