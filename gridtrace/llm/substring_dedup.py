@@ -41,7 +41,8 @@ SPAN = 50
 GRAM = 20
 NO_ID = np.iinfo(np.int64).max
 BROADCAST_IDS = 2_000_000
-SHARD_SEGMENTS = 512
+SHARD_SEGMENTS = 256
+MERGED_SEGMENTS = 1_024
 PACKED = {"ids": np.int64, "tags": np.uint16, "starts": np.uint32, "lengths": np.uint8, "anchors": np.uint32, "wordings": np.uint32}
 _LOW = np.uint64((1 << 32) - 1)
 
@@ -113,16 +114,18 @@ def merge_transforms(transforms: list[np.ndarray], context: int) -> tuple[np.nda
     """
     symbols = np.concatenate(transforms)
     source = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
-    source = source.astype(np.uint16) if len(transforms) < 1 << 16 else source
-    rows, owner, block = np.arange(len(symbols)), source, np.zeros(len(symbols), np.int64)
+    # Small types: stable sorts of 8- and 16-bit values take linear time.
+    owner = source.astype(np.min_scalar_type(len(transforms)))
+    place = np.arange(len(symbols), dtype=np.int32)
+    rows, starts = place.copy(), np.zeros(len(symbols), bool)
     for _ in range(context):
         before = symbols[rows]
         order = np.argsort(before, kind="stable")
-        owner, block, before = owner[order], block[order], before[order]
-        block = np.r_[0, np.cumsum((np.diff(before) != 0) | (np.diff(block) != 0))]
-        rows = np.empty(len(symbols), np.int64)
-        rows[np.argsort(owner, kind="stable")] = np.arange(len(symbols))
-    return rows, block
+        owner, before = owner[order], before[order]
+        block = np.cumsum(starts, dtype=np.int32)[order]
+        starts[1:] = (before[1:] != before[:-1]) | (block[1:] != block[:-1])
+        rows[np.argsort(owner, kind="stable")] = place
+    return rows, np.cumsum(starts)
 
 
 def repeated_starts(texts: list[bytes], ids: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, np.ndarray]:
@@ -131,11 +134,11 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray, span: int = SPAN) -> tu
     for at in range(0, len(texts), SHARD_SEGMENTS):
         shard = texts[at:at + SHARD_SEGMENTS]
         sizes = np.array([len(t) + 1 for t in shard])
-        symbols = np.zeros(sizes.sum(), np.uint16)  # 0 ends a text
+        symbols = np.zeros(sizes.sum(), np.uint8)  # 0 ends a text; UTF-8 never uses byte 255, so one more fits
         ends = np.cumsum(sizes) - 1
         inner = np.ones(len(symbols), bool)
         inner[ends] = False
-        symbols[inner] = np.frombuffer(b"".join(shard), np.uint8).astype(np.uint16) + 1
+        symbols[inner] = np.frombuffer(b"".join(shard), np.uint8) + np.uint8(1)
         order = suffix_order(symbols)
         before = np.roll(symbols, 1)
         transforms.append(before[order])
@@ -219,9 +222,13 @@ def removed_spans(docs: DataFrame) -> DataFrame:
                 pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], list(columns))
 
     def look(rows: pd.DataFrame) -> pd.DataFrame:
-        """Merge the transforms of one range; equal texts under one anchor and id are looked at once each."""
-        ids = rows["id"].to_numpy(np.int64)
-        text, offset = repeated_starts(rows["text"].tolist(), ids)
+        """Merge the transforms of one range, some anchors at a time so that the arrays stay in cache."""
+        rows = rows.sort_values("anchor", kind="stable")
+        anchor, ids, texts = rows["anchor"].to_numpy(), rows["id"].to_numpy(np.int64), rows["text"].tolist()
+        heads = np.flatnonzero(np.diff(anchor, prepend=-1))
+        cuts = np.r_[heads[np.flatnonzero(np.diff(heads // MERGED_SEGMENTS, prepend=-1))], len(rows)]
+        parts = [(a, *repeated_starts(texts[a:b], ids[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+        text, offset = np.concatenate([a + t for a, t, _ in parts]), np.concatenate([o for *_, o in parts])
         found = rows.iloc[text]
         part = _document_part(found["id"].to_numpy(np.int64), n_parts)
         return _rows_by_part(part, n_parts, {
