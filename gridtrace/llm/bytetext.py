@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18  # arrays of eight bytes per text byte stay in a few megabytes
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
@@ -43,7 +43,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
     """Running polynomial sums of byte codes, starting with 0."""
-    up, _ = _powers(1 << max(20, int(len(codes)).bit_length()))
+    up, _ = _powers(1 << max(18, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * up[:len(codes)], out=sums[1:])
     return sums
@@ -51,7 +51,7 @@ def prefix_sums(codes: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the spans ``[start, end)``; equal bytes give equal hashes anywhere in any block."""
-    _, down = _powers(1 << max(20, int(len(sums) - 1).bit_length()))
+    _, down = _powers(1 << max(18, int(len(sums) - 1).bit_length()))
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 

@@ -28,6 +28,7 @@ SAMPLE_PER_LANGUAGE = 300
 EXCERPT_CHARS = 600
 WINDOW = 64
 HIDDEN = 8
+BLOCK_BYTES = 1 << 20
 
 Weights = dict[str, np.ndarray]
 
@@ -153,7 +154,7 @@ def identify_languages(docs: DataFrame, may_learn: Column, per_language: int = S
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["text"]):
+            for block in text_blocks(batch["text"], BLOCK_BYTES):
                 texts = batch["text"].slice(block.first, len(block)).to_pylist()
                 named, score = [UNKNOWN] * len(block), np.zeros(len(block))
                 if weights:
