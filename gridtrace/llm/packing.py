@@ -46,11 +46,11 @@ def _encoder(folder: str):
     import tiktoken
     from tokenizers import Tokenizer
 
-    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    full = lru_cache(maxsize=1)(lambda: Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))  # seldom needed
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: full.encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
+    return lambda text: full().encode(text, add_special_tokens=False).ids if SPECIAL in text else fast.encode_ordinary(text)
 
 
 def cut_lengths(n: int, capacity: int) -> list[int]:
@@ -113,6 +113,7 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
     ``counts[g]`` is the number of open sequences with gap ``g``.  Putting a
     piece of length ``s`` into gap ``g`` changes the sum of squares by
     ``2 * (counts[g - s] - counts[g]) + 2``; full sequences are not counted.
+    A sequence is opened only for a piece that fits nowhere.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     counts = np.zeros(capacity + 1, np.int64)
@@ -126,7 +127,7 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
             change[0] = 1 - 2 * gaps[0]
             change[gaps == 0] = np.iinfo(np.int64).max
         best = int(change.argmin()) if s < capacity else 0
-        if s < capacity and gaps[best] and change[best] <= 2 * counts[capacity - s] + 1:
+        if s < capacity and gaps[best]:
             gap = s + best
             counts[gap] -= 1
             sequence[i] = waiting[gap].pop()

@@ -76,5 +76,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings that a smaller document has."""
-    cut = substring_dedup.remove_repeated_substrings(_table(spark, data_dir, "documents"))
+    cut = substring_dedup.remove_repeated_substrings(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -24,7 +24,6 @@ answer; extra columns pass through.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.llm.bytetext import CODES, TextBlock, mix, prefix_sums, span_hashes, text_blocks
@@ -157,7 +157,7 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray, span: int = SPAN) -> tu
 
 def removed_spans(docs: DataFrame) -> DataFrame:
     """``id, tag, spans``: the byte spans to remove, as pairs of unsigned 32-bit numbers, per document that has any."""
-    n_parts = 1 << (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    n_parts = 1 << (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     bits = n_parts.bit_length() - 1
     given = ("ids", "tags", "starts", "lengths", "anchors", "wordings")
     spans, asked = ("ids", "tags", "starts", "lengths"), ("ids", "tags", "starts", "lengths", "anchors")
@@ -263,16 +263,19 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     found = removed_spans(keyed.select(F.col("_id").alias("id"), F.col("_tag").alias("tag"), F.col("_text").alias("text"))).checkpoint()
     found = broadcast_if_small(found.withColumnsRenamed({"id": "_id", "tag": "_tag", "spans": "_spans"}))
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, packed in zip(texts, spans):
-            data, pairs = text.encode(), np.frombuffer(packed or b"", np.uint32).reshape(-1, 2).tolist()
-            ends = [0, *(end for _, end in pairs)]
-            kept = b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in pairs), len(data)]))
-            rows.append((kept, len(data), len(data) - len(kept), len(pairs)))
-        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-
-    names = ("kept", "n_bytes", "n_removed", "n_spans")
-    joined = keyed.join(found, ["_id", "_tag"], "left").withColumn("_cut", cut("_text", "_spans"))
-    return joined.select(*[c for c in docs.columns if c not in names], *[F.col(f"_cut.{name}") for name in names])
+    results = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]
+    own = [field for field in docs.schema.fields if field.name not in {r.name for r in results}]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            rows = []
+            for text, packed in zip(batch["_text"].to_pylist(), batch["_spans"].to_pylist()):
+                data, pairs = text.encode(), np.frombuffer(packed or b"", np.uint32).reshape(-1, 2).tolist()
+                ends = [0, *(end for _, end in pairs)]
+                kept = b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in pairs), len(data)]))
+                rows.append((kept, len(data), len(data) - len(kept), len(pairs)))
+            made = [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.binary(), *[pa.int64()] * 3))]
+            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in own), *made], [f.name for f in [*own, *results]])
+
+    joined = keyed.join(found, ["_id", "_tag"], "left")
+    return joined.select(*[f.name for f in own], "_text", "_spans").mapInArrow(cut, T.StructType([*own, *results]))
