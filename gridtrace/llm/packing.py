@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridtrace.session import ensure_checkpoint_dir
+
 CAPACITY = 1024
 END_TOKEN = 2
 GROUP_PIECES = 131_072
@@ -153,3 +155,15 @@ def pack(pieces: DataFrame, n_pieces: int, capacity: int = CAPACITY, group_piece
 
     spread = F.pmod(F.xxhash64("doc_id", "piece", F.spark_partition_id()), F.lit(groups)).cast("int")
     return pieces.withColumn("_group", spread).groupBy("_group").applyInPandas(packed, schema).drop("_group")
+
+
+def pack_with_ids(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack` for pieces that carry their ids, which may be far larger than their lengths.
+
+    The pieces are numbered and stored once.  Only lengths visit the packing
+    tasks, so their memory does not depend on the ids; places are joined back by number.
+    """
+    ensure_checkpoint_dir(pieces.sparkSession)
+    stored = pieces.withColumn("_number", F.monotonically_increasing_id()).checkpoint()
+    placed = pack(stored.select("doc_id", "piece", "length", "_number"), stored.count(), capacity)
+    return stored.join(placed.select("_number", "sequence_id", "offset"), "_number").drop("_number")

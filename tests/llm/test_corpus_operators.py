@@ -125,7 +125,13 @@ def test_passages_found_and_cut(docs):
 
 def test_packing_is_a_gapless_round_trip(docs):
     pieces = packing.cut_documents(docs, os.environ["TOKENIZER_DIR"])
-    rows = packing.pack(pieces, 20).collect()
+    rows = packing.pack_with_ids(pieces).collect()
+    assert len(rows) == pieces.count()
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled.get(r["sequence_id"], 0)
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(filled.values()) <= packing.CAPACITY
     read = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in TEXTS.items():
         own = {r["start"]: bytes(r["ids"]) for r in rows if r["doc_id"] == i}
