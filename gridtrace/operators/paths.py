@@ -1,78 +1,94 @@
 """Walking distances on the grid: BFS, reachable gold, optimal tours, coach moves.
 
-BFS runs for many sources on many maps at once as a frontier loop of
-DataFrame joins.  A step goes up, down, left or right onto a cell that has
-a row and is not an enemy.  Moves between passable cells are symmetric, so
-the cells first reached at distance d+1 are the neighbours of the distance-d
-frontier that are neither in that frontier nor in the one before it: each
-round only touches two frontiers, never the whole visited set, and the loop
-stops when a frontier is empty (at most the number of cells of the largest
-map).  Each frontier is checkpointed to the shared checkpoint folder so the
-lineage stays short and a lost executor only recomputes one round.
+A step goes up, down, left or right onto a cell that lies inside the map, has a
+row and is not an enemy.  Maps are small and many, so cells and sources are
+shuffled once by ``map_id`` and each map's search ends in the task that holds
+it; a task runs many maps one after another.  The search works on arrays, for
+all sources of a map together.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridtrace.functions.columns import ENEMY, GOLD, PLAYER
 from gridtrace.operators.grid import moves_array, players, unique_cells
 from gridtrace.session import ensure_checkpoint_dir
 
-# Gold cells per map that fit in the 64-bit visited mask of the tour program.
-MAX_TOUR_GOLDS = 62
-
-
-def passable_cells(cells: DataFrame) -> DataFrame:
-    return unique_cells(cells).where(F.col("entity") != ENEMY).select("map_id", "r", "c")
-
-
-def bfs(spark: SparkSession, cells: DataFrame, sources: DataFrame, source_key: list[str]) -> DataFrame:
+# Array entries (sources x cells) that one search holds; further sources of a map follow in turn.
+SEARCH_ENTRIES = 1 << 20
+_ROW = 1 << 32  # a cell's number is r * _ROW + c
+
+
+def search_map(own: np.ndarray, passable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Source index, cell number and fewest steps of everything the sources ``own`` reach on one map."""
+    cells = np.union1d(own, passable)
+    n = len(cells)
+    is_open = np.isin(cells, passable)
+    # Index of each cell's neighbours; n stands for none.
+    neighbours = []
+    for step in (-_ROW, _ROW, -1, 1):
+        at = np.searchsorted(cells, cells + step)
+        neighbours.append(np.where(cells[np.minimum(at, n - 1)] == cells + step, at, n))
+    found = []
+    block = max(1, SEARCH_ENTRIES // (n + 1))
+    for first in range(0, len(own), block):
+        sources = own[first:first + block]
+        distance = np.full((len(sources), n), -1)
+        distance[np.arange(len(sources)), np.searchsorted(cells, sources)] = 0
+        frontier = np.zeros((len(sources), n + 1), bool)
+        frontier[:, :n] = distance == 0
+        steps = 0
+        while frontier.any():
+            steps += 1
+            reached = reduce(np.logical_or, (frontier[:, side] for side in neighbours))
+            frontier[:, :n] = reached & is_open & (distance < 0)
+            distance[frontier[:, :n]] = steps
+        source, cell = np.nonzero(distance >= 0)
+        found.append((source + first, cells[cell], distance[source, cell]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def bfs(cells: DataFrame, sources: DataFrame, source_key: list[str], wanted: Column | None = None) -> DataFrame:
     """Fewest steps from each source to every reachable cell of its map.
 
     ``sources`` has ``map_id``, ``r``, ``c`` and the ``source_key`` columns that
     tell sources of one map apart.  Returns ``source_key + [map_id, r, c,
-    distance]``, the source itself included with distance 0.
-
-    A round places the neighbours of the frontier (candidates) and the last
-    two frontiers (seen) by cell, keeps the (source, cell) pairs with no
-    seen row, and keeps those on passable cells with a semi join that reuses
-    the same cell partitioning: two exchanges per round, one of them the
-    passable cells.
+    distance]``, the source itself included with distance 0.  With ``wanted``, a
+    condition on the cell's row, only such cells are returned.
     """
-    ensure_checkpoint_dir(spark)
     keys = [*source_key, "map_id"]
-    cell_cols = [*keys, "r", "c"]
-    passable = passable_cells(cells).checkpoint()
-    frontier = sources.select(*cell_cols).distinct().checkpoint()
-    previous = frontier.limit(0)
-    levels = [frontier.withColumn("distance", F.lit(0))]
-    distance = 0
-    while True:
-        candidates = frontier.select(*keys, "r", "c", F.explode(moves_array()).alias("_m")).select(
-            *keys, (F.col("r") + F.col("_m.dr")).alias("r"), (F.col("c") + F.col("_m.dc")).alias("c"),
-            F.lit(True).alias("_new"))
-        seen = frontier.unionByName(previous).select(*cell_cols, F.lit(False).alias("_new"))
-        fresh = (candidates.unionByName(seen)
-                 .repartition("map_id", "r", "c")
-                 .groupBy(*cell_cols).agg(F.min("_new").alias("_new"))
-                 .where(F.col("_new")).select(*cell_cols))
-        reached = fresh.join(passable, ["map_id", "r", "c"], "left_semi").select(*cell_cols).checkpoint()
-        if reached.isEmpty():
-            break
-        distance += 1
-        levels.append(reached.withColumn("distance", F.lit(distance)))
-        previous, frontier = frontier, reached
-    return reduce(DataFrame.unionByName, levels).select(*cell_cols, "distance")
-
-
-def player_bfs(spark: SparkSession, cells: DataFrame) -> DataFrame:
+    inside = F.col("r").between(0, F.col("taille") - 1) & F.col("c").between(0, F.col("taille") - 1)
+    passable = (unique_cells(cells).where((F.col("entity") != ENEMY) & inside & F.col("map_id").isNotNull())
+                .select("map_id", "r", "c", (F.lit(True) if wanted is None else wanted).alias("wanted")))
+    starts = sources.select(*keys, "r", "c").where(F.col("r").isNotNull() & F.col("c").isNotNull()).distinct()
+
+    def search(start: pd.DataFrame, open_cells: pd.DataFrame) -> pd.DataFrame:
+        own, around = (f["r"].to_numpy(np.int64) * _ROW + f["c"].to_numpy(np.int64) for f in (start, open_cells))
+        if not len(own):
+            return pd.DataFrame(columns=[*keys, "r", "c", "distance"])
+        source, cell, distance = search_map(own, around)
+        kept = ~np.isin(cell, around[~open_cells["wanted"].to_numpy(bool)])
+        row = (cell[kept] + _ROW // 2) // _ROW
+        return start[keys].iloc[source[kept]].assign(r=row, c=cell[kept] - row * _ROW, distance=distance[kept])
+
+    schema = T.StructType([*starts.schema.fields, T.StructField("distance", T.IntegerType())])
+    # A fixed number of partitions: few bytes mean much work here, so small partitions must not be merged.
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_map = lambda df: df.repartition(parts, "map_id").groupBy("map_id")
+    return per_map(starts).cogroup(per_map(passable)).applyInPandas(search, schema)
+
+
+def player_bfs(cells: DataFrame) -> DataFrame:
     """Distances from each map's player (first player cell in row-major order)."""
     sources = players(cells).select("map_id", F.col("player_r").alias("r"), F.col("player_c").alias("c"))
-    return bfs(spark, cells, sources, [])
+    return bfs(cells, sources, [])
 
 
 def reachable_gold(cells: DataFrame, distances: DataFrame) -> DataFrame:
@@ -118,53 +134,49 @@ def map_path_facts(spark: SparkSession, cells: DataFrame) -> DataFrame:
 
     ``premier`` is the smallest BFS distance to a gold cell.  ``tout`` is the
     shortest open tour player -> all gold: a subset dynamic program over
-    states (map, visited-gold mask, last gold) with one join + min round per
+    states (map, visited gold, last gold) with one join + min round per
     gold, n^2 * 2^n states per map instead of n! orders.  Both are 0 without
-    gold; ``tout`` is NULL when any gold is unreachable.
+    gold; ``tout`` is NULL when any gold is unreachable, and such maps take
+    no part in the tour search.
     """
+    ensure_checkpoint_dir(spark)
     uc = unique_cells(cells)
     p = players(uc).select("map_id", "player_r", "player_c")
     golds = _indexed_golds(uc)
     n_gold = golds.groupBy("map_id").agg(F.count(F.lit(1)).alias("n_or"))
 
-    # One BFS per source: the player (idx -1) and every gold cell.
+    # The player is source -1; every gold cell is a source too.
     sources = (p.select("map_id", F.lit(-1).alias("src"), F.col("player_r").alias("r"),
                         F.col("player_c").alias("c"))
                .unionByName(golds.select("map_id", F.col("idx").alias("src"), "r", "c")))
-    dist = bfs(spark, uc, sources, ["src"])
+    dist = bfs(uc, sources, ["src"], wanted=F.col("entity") == GOLD)
     # Leg lengths between sources and gold cells.
     legs = dist.join(golds.withColumnRenamed("idx", "dst"), ["map_id", "r", "c"], "inner") \
                .select("map_id", "src", "dst", "distance")
     legs = legs.where(F.col("src") != F.col("dst")).checkpoint()
-    reachable = legs.where(F.col("src") == -1).groupBy("map_id").agg(
-        F.count(F.lit(1)).alias("n_or_accessible"))
-
-    premier = legs.where(F.col("src") == -1).groupBy("map_id").agg(F.min("distance").alias("premier"))
-
-    max_n = n_gold.agg(F.max("n_or")).first()[0] or 0
-    if max_n > MAX_TOUR_GOLDS:
-        raise ValueError(f"a map holds {max_n} gold cells; the visited mask holds {MAX_TOUR_GOLDS}")
-    bit = F.expr("shiftleft(CAST(1 AS BIGINT), dst)")
-    # States of tours through k gold cells: (map, visited mask, last gold) -> least cost.
-    layer = legs.where(F.col("src") == -1).select(
-        "map_id", bit.alias("mask"), F.col("dst").alias("last"), F.col("distance").alias("cost")).checkpoint()
-    layers = [layer]
+    from_player = legs.where(F.col("src") == -1).groupBy("map_id").agg(
+        F.count(F.lit(1)).alias("n_or_accessible"), F.min("distance").alias("premier"))
+
+    complete = (from_player.join(n_gold, "map_id").where(F.col("n_or_accessible") == F.col("n_or"))
+                           .select("map_id", "n_or").checkpoint())
+    # States of tours through k gold cells: (map, sorted visited gold, last gold) -> least cost.
+    layer = (legs.where(F.col("src") == -1).join(complete, "map_id")
+                 .select("map_id", "n_or", F.array("dst").alias("visited"), F.col("dst").alias("last"),
+                         F.col("distance").alias("cost")).checkpoint())
     steps = legs.where(F.col("src") >= 0).select("map_id", F.col("src").alias("last"), "dst", "distance")
-    for _ in range(max(max_n - 1, 0)):
-        layer = (layer.join(steps, ["map_id", "last"], "inner")
-                 .where(F.col("mask").bitwiseAND(bit) == 0)
-                 .select("map_id", F.col("mask").bitwiseOR(bit).alias("mask"),
+    tours = []
+    for k in range(1, (complete.agg(F.max("n_or")).first()[0] or 0) + 1):
+        tours.append(layer.where(F.col("n_or") == k).groupBy("map_id").agg(F.min("cost").alias("tout")))
+        layer = (layer.where(F.col("n_or") > k).join(steps, ["map_id", "last"], "inner")
+                 .where(~F.array_contains("visited", F.col("dst")))
+                 .select("map_id", "n_or", F.array_sort(F.array_append("visited", F.col("dst"))).alias("visited"),
                          F.col("dst").alias("last"), (F.col("cost") + F.col("distance")).alias("cost"))
-                 .groupBy("map_id", "mask", "last").agg(F.min("cost").alias("cost"))
+                 .groupBy("map_id", "n_or", "visited", "last").agg(F.min("cost").alias("cost"))
                  .checkpoint())
-        layers.append(layer)
-    states = reduce(DataFrame.unionByName, layers)
-    full = states.join(n_gold, "map_id", "inner").where(
-        F.col("mask") == F.expr("shiftleft(CAST(1 AS BIGINT), CAST(n_or AS INT)) - 1"))
-    tout = full.groupBy("map_id").agg(F.min("cost").alias("tout"))
-
-    out = (p.select("map_id").join(n_gold, "map_id", "left").join(premier, "map_id", "left")
-           .join(tout, "map_id", "left").join(reachable, "map_id", "left")
+    tout = reduce(DataFrame.unionByName, tours) if tours else complete.select("map_id", F.lit(None).cast("int").alias("tout"))
+
+    out = (p.select("map_id").join(n_gold, "map_id", "left").join(from_player, "map_id", "left")
+           .join(tout, "map_id", "left")
            .withColumn("n_or", F.coalesce(F.col("n_or"), F.lit(0)).cast("long"))
            .withColumn("n_or_accessible", F.coalesce(F.col("n_or_accessible"), F.lit(0)).cast("long")))
     return out.select(
@@ -178,7 +190,7 @@ def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:
     return map_path_facts(spark, cells).select("map_id", "n_or", "premier", "tout")
 
 
-def coach_moves(spark: SparkSession, cells: DataFrame) -> DataFrame:
+def coach_moves(cells: DataFrame) -> DataFrame:
     """For every cell, the step whose neighbour is closest to the map's first gold.
 
     The target is the first gold cell in row-major order of the map as given.
@@ -189,7 +201,7 @@ def coach_moves(spark: SparkSession, cells: DataFrame) -> DataFrame:
     target = (uc.where(F.col("entity") == GOLD).groupBy("map_id")
               .agg(F.min(F.struct("r", "c")).alias("_t"))
               .select("map_id", F.col("_t.r").alias("r"), F.col("_t.c").alias("c")))
-    dist = bfs(spark, uc, target, [])
+    dist = bfs(uc, target, [])
     neighbours = (uc.join(target.select("map_id"), "map_id", "left_semi")
                   .select("map_id", "r", "c", "taille", F.explode(moves_array()).alias("_m"))
                   .select("map_id", "r", "c", "taille", F.col("_m.direction").alias("direction"),

@@ -44,7 +44,7 @@ def challenge_memory_build(spark: SparkSession, bronze: Bronze, root: str) -> Da
     best = wh.read("best_win")
     wh.write(memory.winning_path(best, turns), "winning_path")
     wh.write(memory.winning_sequence(best, turns), "winning_sequence")
-    wh.write(paths.coach_moves(spark, memory.layout_cells(cells)), "layout_coach_moves")
+    wh.write(paths.coach_moves(memory.layout_cells(cells)), "layout_coach_moves")
     levels = wh.read("help_level")
     wh.write(memory.turn_hints(levels, cells, wh.read("layout_coach_moves"), wh.read("winning_path")),
              "turn_hints")

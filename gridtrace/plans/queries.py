@@ -304,19 +304,19 @@ def random_map_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bfs_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walking distance from each map's player to every reachable cell."""
-    return paths.player_bfs(spark, _bronze(spark, data_dir).cells)
+    return paths.player_bfs(_bronze(spark, data_dir).cells)
 
 
 def reachable_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold cells reachable from the player, per map."""
     cells = _bronze(spark, data_dir).cells
-    return paths.reachable_gold(cells, paths.player_bfs(spark, cells))
+    return paths.reachable_gold(cells, paths.player_bfs(cells))
 
 
 def map_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, entity counts and well-formedness flags per map."""
     cells = _bronze(spark, data_dir).cells
-    return paths.map_profile(cells, paths.reachable_gold(cells, paths.player_bfs(spark, cells)))
+    return paths.map_profile(cells, paths.reachable_gold(cells, paths.player_bfs(cells)))
 
 
 def optimal_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def optimal_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coach_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coach step toward each map's first gold from every cell."""
-    return paths.coach_moves(spark, _bronze(spark, data_dir).cells)
+    return paths.coach_moves(_bronze(spark, data_dir).cells)
 
 
 # ------------------------------------------------------------ turn audits
@@ -407,7 +407,7 @@ def turn_hints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cell hints for the next game of each coached pair."""
     b = _bronze(spark, data_dir)
     return memory.turn_hints(memory.help_level(b.runs), b.cells,
-                             paths.coach_moves(spark, memory.layout_cells(b.cells)),
+                             paths.coach_moves(memory.layout_cells(b.cells)),
                              memory.winning_path(memory.best_win(b.runs, b.turns), b.turns))
 
 
@@ -534,6 +534,6 @@ def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     best = memory.best_win(b.runs, b.turns)
     mem = memory.experience_memory(levels, memory.iterative_history(b.runs),
                                    memory.visited_cells(b.runs, b.turns), memory.winning_sequence(best, b.turns))
-    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(spark, memory.layout_cells(b.cells)),
+    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(memory.layout_cells(b.cells)),
                               memory.winning_path(best, b.turns))
     return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints)

@@ -6,6 +6,7 @@ from itertools import permutations
 import pyarrow.parquet as pq
 import pytest
 
+from gridtrace.operators import paths
 from gridtrace.plans import queries
 
 from conftest_library import data_dir
@@ -84,6 +85,24 @@ def test_optimal_steps_and_reachable(spark, sf001, maps):
         assert steps[map_id] == (len(golds), premier, tout), map_id
 
 
+def grid_cells(spark, *grids):
+    """Map 0, 1, ... from lines of J (player), $ (gold), E (enemy) and . (void)."""
+    return spark.createDataFrame(
+        [(i, len(lines), r, c, ".JE$".index(entity)) for i, lines in enumerate(grids)
+         for r, line in enumerate(lines) for c, entity in enumerate(line)],
+        "map_id long, taille int, r int, c int, entity int")
+
+
+def test_steps_around_walls_and_on_maps_full_of_gold(spark):
+    # 78 gold cells, the one in the last corner walled off.
+    walled_gold = ["J" + "$" * 8, *["$" * 9] * 6, "$" * 8 + "E", "$" * 7 + "E$"]
+    cells = grid_cells(spark, ["J.$", "...", "..."], ["JE$", ".E.", "..."], ["JE$", "EE.", "..."], ["J.", ".."], walled_gold)
+    outside = spark.createDataFrame([(2, 3, -1, c, 0) for c in range(3)], cells.schema)
+    facts = {r["map_id"]: (r["n_or"], r["n_or_accessible"], r["premier"], r["tout"])
+             for r in paths.map_path_facts(spark, cells.union(outside)).collect()}
+    assert facts == {0: (1, 1, 2, 2), 1: (1, 1, 6, 6), 2: (1, 0, None, None), 3: (0, 0, 0, 0), 4: (78, 77, 1, None)}
+
+
 def test_coach_moves(spark, sf001, maps):
     got = {(r["map_id"], r["r"], r["c"]): (r["direction"], r["distance_cible"])
            for r in queries.coach_moves(spark, sf001).collect()}
