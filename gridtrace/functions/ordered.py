@@ -69,6 +69,28 @@ def long_keys(raw: DataFrame, key: str, order: str,
                .select(key).distinct())
 
 
+def long_key_blocks(raw: DataFrame, key: str, order: str,
+                    bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+    """Every (key, block) of keys with positions outside the first block, that block included."""
+    block = F.floor(F.col(order) / F.lit(bucket_size)).cast("long")
+    outside = (F.col(order) >= F.lit(bucket_size)) | (F.col(order) < 0)
+    return (raw.where(F.col(key).isNotNull() & outside)
+               .select(key, F.explode(F.array(F.lit(0).cast("long"), block)).alias(BUCKET)).distinct())
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, blocks: DataFrame | None = None) -> DataFrame:
+    """Inner join of positioned rows with one row per key.
+
+    With ``blocks`` (:func:`long_key_blocks`) the one row is repeated for each
+    block of a long key and both sides meet on (key, block): no task gets a
+    whole long key, and rows already placed by block are not shuffled again.
+    """
+    if blocks is None:
+        return rows.join(per_key, key, "inner")
+    spread = per_key.join(blocks, key, "left").withColumn(BUCKET, F.coalesce(F.col(BUCKET), F.lit(0).cast("long")))
+    return rows.join(spread, [key, BUCKET], "inner")
+
+
 def flag_long_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Add the :data:`LONG` flag from a set of long keys.
 

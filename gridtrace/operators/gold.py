@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import as_int01, ratio
-from gridtrace.functions.ordered import block_columns, with_preceding
+from gridtrace.functions.ordered import block_columns, join_per_key, with_preceding
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators.silver import SILVER_CTES_SQL
 
@@ -85,12 +85,14 @@ def scenario_variant_kpis(run_kpis: DataFrame, registry: DataFrame) -> DataFrame
     return agg.join(models, "modele", "left").select(*SCENARIO_COLUMNS)
 
 
-def rolling_gold_distance(silver_runs: DataFrame, silver_turns_bucketed: DataFrame) -> DataFrame:
+def rolling_gold_distance(silver_runs: DataFrame, silver_turns_bucketed: DataFrame,
+                          blocks: DataFrame | None = None) -> DataFrame:
     """Three-turn rolling mean of the gold distance, per turn of every known run.
 
     Turns with a NULL distance are removed first, so the frame counts only
     surviving rows.  The frame is computed per (run, turn block), which keeps
-    a very long run spread over many tasks.
+    a very long run spread over many tasks; with ``blocks`` of the long runs the
+    join with the run keeps it spread.
     """
     kept = silver_turns_bucketed.where(F.col("distance_or").isNotNull()).select(
         "run_id", "tour", "distance_or", *block_columns(silver_turns_bucketed))
@@ -101,7 +103,7 @@ def rolling_gold_distance(silver_runs: DataFrame, silver_turns_bucketed: DataFra
         "distance_glissante_3",
         (total + F.col("distance_or")).cast("double") / (F.size("_prev") + 1).cast("double"))
     runs = silver_runs.select("run_id", "typologie", "variante")
-    return (framed.join(runs, "run_id", "inner")
+    return (join_per_key(framed, runs, "run_id", blocks)
                   .select("typologie", "variante", "run_id", "tour", "distance_or",
                           "distance_glissante_3"))
 

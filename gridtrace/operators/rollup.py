@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import TYPOLOGIES, as_int01, ratio
 from gridtrace.functions.ordered import (
-    BUCKET, block_columns, with_last_before, with_preceding, with_running_count,
+    BUCKET, block_columns, join_per_key, with_last_before, with_preceding, with_running_count,
 )
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators.gold import GOLD_CTES_SQL
@@ -96,11 +96,12 @@ def turn_budget_check(silver_runs: DataFrame, silver_turns: DataFrame) -> DataFr
                           "depassement", "trous"))
 
 
-def turn_status_label(silver_runs: DataFrame, silver_turns_bucketed: DataFrame) -> DataFrame:
+def turn_status_label(silver_runs: DataFrame, silver_turns_bucketed: DataFrame,
+                      blocks: DataFrame | None = None) -> DataFrame:
     """Live status label of each turn: invalid, blocked, moving, gold k, all gold."""
     counted = with_running_count(silver_turns_bucketed, "run_id", "tour", F.col("or_ramasse"),
                                  "ors_cumules")
-    joined = counted.join(silver_runs.select("run_id", "objectif"), "run_id", "inner")
+    joined = join_per_key(counted, silver_runs.select("run_id", "objectif"), "run_id", blocks)
     k = F.col("ors_cumules").cast("string")
     tout = F.col("objectif") == "tout"
     statut = (F.when(F.col("direction").isNull(), F.lit("décision invalide"))
@@ -162,15 +163,14 @@ def invalid_decision_rate(silver_runs: DataFrame, silver_turns: DataFrame) -> Da
 
 
 def latency_quantiles_approx(silver_runs: DataFrame, silver_turns: DataFrame,
-                             accuracy: int = 10000) -> DataFrame:
+                             accuracy: int = 10000, blocks: DataFrame | None = None) -> DataFrame:
     """Approximate p50/p95/p99 of decision latency per variant.
 
     ``percentile_approx`` keeps a mergeable quantile summary per group with
     rank error about 1/accuracy of the group size, far inside a 1 % bound;
     the count is exact.
     """
-    joined = silver_turns.select("run_id", "latence_ms").join(
-        silver_runs.select("run_id", "variante"), "run_id", "inner")
+    joined = join_per_key(silver_turns, silver_runs.select("run_id", "variante"), "run_id", blocks)
     agg = joined.groupBy("variante").agg(
         F.count(F.lit(1)).alias("n_tours"),
         F.percentile_approx("latence_ms", [0.5, 0.95, 0.99], accuracy).alias("_q"))

@@ -19,7 +19,7 @@ from gridtrace.operators import (
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
 from gridtrace.plans.warehouse import Warehouse
-from gridtrace.functions.ordered import BUCKET, LONG
+from gridtrace.functions.ordered import BUCKET, LONG, long_key_blocks
 from gridtrace.session import fresh_dir, shared_dir
 from gridtrace.sources.bronze import table_path
 from gridtrace.streaming import ingest, refresh
@@ -59,20 +59,24 @@ def scenario_variant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_gold_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling three-turn mean distance to gold for every turn of a known run."""
     b = _bronze(spark, data_dir)
-    return gold.rolling_gold_distance(silver.silver_runs(b.runs),
-                                      silver.silver_turns_bucketed(b.turns))
+    return gold.rolling_gold_distance(*_silver(b), _long_run_blocks(b))
 
 
 def _silver(b: Bronze) -> tuple[DataFrame, DataFrame]:
     return silver.silver_runs(b.runs), silver.silver_turns_bucketed(b.turns)
 
 
+def _long_run_blocks(b: Bronze) -> DataFrame:
+    """Turn blocks of very long runs, so that joins with their run row stay spread over tasks."""
+    return long_key_blocks(b.turns, "run_id", "tour")
+
+
 def _gold(b: Bronze) -> dict[str, DataFrame]:
     runs, turns = _silver(b)
     kpis = gold.run_kpis(runs, turns)
     return {"silver_runs": runs, "silver_turns": turns, "run_kpis": kpis,
             "scenario_variant_kpis": gold.scenario_variant_kpis(kpis, b.registry),
-            "rolling_gold_distance": gold.rolling_gold_distance(runs, turns)}
+            "rolling_gold_distance": gold.rolling_gold_distance(runs, turns, _long_run_blocks(b))}
 
 
 # ------------------------------------------------------------ whole builds
@@ -186,8 +190,8 @@ def turn_budget_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_status_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live status label of every turn."""
-    runs, turns = _silver(_bronze(spark, data_dir))
-    return rollup.turn_status_label(runs, turns)
+    b = _bronze(spark, data_dir)
+    return rollup.turn_status_label(*_silver(b), _long_run_blocks(b))
 
 
 def move_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +212,8 @@ def invalid_decision_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate latency quantiles per variant at a bounded rank error."""
-    runs, turns = _silver(_bronze(spark, data_dir))
-    return rollup.latency_quantiles_approx(runs, turns)
+    b = _bronze(spark, data_dir)
+    return rollup.latency_quantiles_approx(*_silver(b), blocks=_long_run_blocks(b))
 
 
 def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,22 +338,19 @@ def coach_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def turn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected move, position and gold pickup per turn, with mismatches."""
     b = _bronze(spark, data_dir)
-    runs, turns = _silver(b)
-    return audit.turn_audit(runs, turns, b.cells)
+    return audit.turn_audit(*_silver(b), b.cells, _long_run_blocks(b))
 
 
 def gold_left_after_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold left and nearest remaining gold after each turn."""
     b = _bronze(spark, data_dir)
-    runs, turns = _silver(b)
-    return audit.gold_left_after_turn(runs, turns, b.cells)
+    return audit.gold_left_after_turn(*_silver(b), b.cells, _long_run_blocks(b))
 
 
 def greedy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of logged decisions with the greedy move, per variant."""
     b = _bronze(spark, data_dir)
-    runs, turns = _silver(b)
-    return audit.greedy_agreement(runs, turns, b.cells)
+    return audit.greedy_agreement(*_silver(b), b.cells, _long_run_blocks(b))
 
 
 def logged_optimum_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,4 +537,4 @@ def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                                    memory.visited_cells(b.runs, b.turns), memory.winning_sequence(best, b.turns))
     hints = memory.turn_hints(levels, b.cells, paths.coach_moves(memory.layout_cells(b.cells)),
                               memory.winning_path(best, b.turns))
-    return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints)
+    return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints, blocks=_long_run_blocks(b))

@@ -7,7 +7,7 @@ gold pickups, next to a short run.
 
 import pytest
 
-from gridtrace.functions.ordered import with_bucket
+from gridtrace.functions.ordered import long_key_blocks, with_bucket
 from gridtrace.operators import gold, local_models, rollup, silver
 from gridtrace.sources.schemas import RUN_SCHEMA, TURN_SCHEMA
 
@@ -59,17 +59,23 @@ def test_move_history(spark, turns, expected):
     assert got == {k: v["history"] for k, v in expected.items()}
 
 
-def test_running_gold_count(spark, turns, expected):
+@pytest.fixture(params=["by run", "by block"])
+def blocks(request, turns):
+    """How turns meet their run row: on the run alone, or on the run and its turn block."""
+    return long_key_blocks(turns, "run_id", "tour") if request.param == "by block" else None
+
+
+def test_running_gold_count(spark, turns, expected, blocks):
     runs = spark.createDataFrame([(4, rid, None, "greedy", None, None, "degage", None, 7, 3, 0, 5000, "tout",
                                    None, None, None, None, True, 1, 1, 0, 1, 1)
                                   for rid in ("long", "short")], RUN_SCHEMA)
     got = {(r["run_id"], r["tour"]): r["ors_cumules"]
            for r in rollup.turn_status_label(silver.silver_runs(runs),
-                                             silver.silver_turns_bucketed(turns)).collect()}
+                                             silver.silver_turns_bucketed(turns), blocks).collect()}
     assert got == {k: v["gold"] for k, v in expected.items()}
 
 
-def test_steps_and_rolling_mean(spark, turns, expected):
+def test_steps_and_rolling_mean(spark, turns, expected, blocks):
     steps = {(r["run_id"], r["step"]): r["tour"]
              for r in local_models.run_trajectories(silver.silver_turns_bucketed(turns)).collect()
              if r["step"] > 0}
@@ -79,7 +85,7 @@ def test_steps_and_rolling_mean(spark, turns, expected):
                                   for rid in ("long", "short")], RUN_SCHEMA)
     rolling = {(r["run_id"], r["tour"]): r["distance_glissante_3"]
                for r in gold.rolling_gold_distance(silver.silver_runs(runs),
-                                                   silver.silver_turns_bucketed(turns)).collect()}
+                                                   silver.silver_turns_bucketed(turns), blocks).collect()}
     assert rolling == {k: pytest.approx(v["rolling"]) for k, v in expected.items() if v["rolling"] is not None}
 
 

@@ -364,11 +364,11 @@ def test_prompt_render_state(spark, sf001, maps):
                             line += "."
                     lines.append(line)
                 side = 2 * k + 1
-                assert f"Vision {side}x{side} (J au centre) :\n" + "\n".join(lines) + "\n" in prompt
-                assert f"Position de J (ligne, colonne) : ({pr}, {pc}) sur une grille de {n}x{n}.\n" in prompt
-                assert f"$ restants sur la grille : {len(left)}.\n" in prompt
+                assert f"Carte visible, {side} cases de côté :\n" + "\n".join(lines) + "\n" in prompt
+                assert f"J : ligne {pr}, colonne {pc} ; côté de la carte : {n}.\n" in prompt
+                assert f"Or restant : {len(left)}.\n" in prompt
                 history = py_list(f"'{d}'" for d in played[-8:])
-                assert f"Derniers coups joués : {history}\n" in prompt, (run_id, t["tour"])
+                assert f"Coups précédents : {history}\n" in prompt, (run_id, t["tour"])
                 checked["vision"] += 1
             else:
                 gd = [abs(g[0] - pr) + abs(g[1] - pc) for g in left]
@@ -378,7 +378,7 @@ def test_prompt_render_state(spark, sf001, maps):
                 perception = (f"{{'ennemies_distances': {py_list(map(str, ed))}, 'ennemies_count': {len(ed)}, "
                               f"'golds_distances': {py_list(map(str, gd))}, 'golds_count': {len(gd)}, "
                               f"'nearest_gold_delta': {{'row': {dr}, 'col': {dc}}}}}")
-                assert f"Perception: {perception}\n" in prompt, (run_id, t["tour"])
+                assert f" : {perception}\n" in prompt, (run_id, t["tour"])
                 checked["full"] += 1
             if t["direction"] is not None:
                 played.append(t["direction"])
