@@ -69,8 +69,9 @@ def _run_until_caught_up(query) -> None:
 
 
 def full_row_key(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's canonical JSON: equal rows, equal key."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    """SHA-256 of a row's canonical JSON, times to the microsecond: equal rows, equal key."""
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), exact), 256)
 
 
 def runs_stream_ingest(spark: SparkSession, source: str, paths: StreamPaths,

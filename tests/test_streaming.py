@@ -49,6 +49,13 @@ def test_runs_ingest_restart_equals_distinct_rows(spark, scratch):
     assert rows(got) == rows(expected)
 
 
+def test_rows_a_microsecond_apart_have_different_keys(spark):
+    times = spark.sql("""SELECT timestamp'2024-01-01 10:00:00.000001' AS at UNION ALL
+                         SELECT timestamp'2024-01-01 10:00:00.000002' UNION ALL
+                         SELECT timestamp'2024-01-01 10:00:00.000002'""")
+    assert times.select(ingest.full_row_key(["at"])).distinct().count() == 2
+
+
 def test_turns_ingest_one_row_per_key(spark, scratch):
     landing = f"{scratch}/landing"
     paths = ingest.StreamPaths.under(f"{scratch}/job")
