@@ -123,6 +123,13 @@ def test_passages_found_and_cut(docs):
     assert left[10]["text"].strip() == prose(2, 90)
 
 
+def test_an_insertion_does_not_end_a_passage():
+    passage, added = np.arange(86, dtype=np.uint32), np.arange(1_000, 1_014, dtype=np.uint32)
+    longer = np.r_[passage[:41], added, passage[45:]]
+    for own, other in ((longer, passage), (passage, longer)):
+        assert [(s, e) for s, e, *_ in passages.passage_spans(own, other, 46)] == [(0, len(own))]
+
+
 def test_packing_is_a_gapless_round_trip(docs):
     pieces = packing.cut_documents(docs, os.environ["TOKENIZER_DIR"])
     rows = packing.pack_with_ids(pieces).collect()
