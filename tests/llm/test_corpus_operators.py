@@ -123,6 +123,20 @@ def test_passages_found_and_cut(docs):
     assert left[10]["text"].strip() == prose(2, 90)
 
 
+def test_passages_are_found_beside_fragments_of_them(spark):
+    rows, wanted = [], set()
+    for k in range(20):
+        words = prose(900 + k, 80).split()
+        # Smaller documents hold parts of the passage that are too short to count.
+        parts = [words[at:at + 45] for at in (0, 17, 35)] + [words, words]
+        for i, part in enumerate(parts):
+            around = [prose(2_000 + 20 * k + 2 * i + side, 60) for side in (0, 1)]
+            rows.append((10 * k + i, " ".join([around[0], *part, around[1]])))
+        wanted.add((10 * k + 4, 10 * k + 3))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert wanted <= {(r["doc_id"], r["source_id"]) for r in found if r["start_word"] <= 60 and r["end_word"] >= 140}
+
+
 def test_an_insertion_does_not_end_a_passage():
     passage, added = np.arange(86, dtype=np.uint32), np.arange(1_000, 1_014, dtype=np.uint32)
     longer = np.r_[passage[:41], added, passage[45:]]
