@@ -43,7 +43,7 @@ NO_ID = np.iinfo(np.int64).max
 BROADCAST_IDS = 2_000_000
 SHARD_SEGMENTS = 256
 MERGED_SEGMENTS = 1_024
-PACKED = {"ids": np.int64, "tags": np.uint16, "starts": np.uint32, "lengths": np.uint8, "anchors": np.uint32, "wordings": np.uint32}
+PACKED = {"ids": np.int64, "tags": np.uint16, "starts": np.uint32, "lengths": np.uint8, "anchors": np.uint32, "wordings": np.uint64}
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -171,16 +171,16 @@ def removed_spans(docs: DataFrame) -> DataFrame:
                 parts.append((ids[block.first + document], tags[block.first + document], *rest))
             owner, tag, start, length, anchor, wording = (np.concatenate(x) for x in zip(*parts))
             rows = _rows_by_part((anchor >> np.uint64(64 - bits)).astype(np.int64), n_parts, dict(zip(given, (
-                owner, tag, start, length, (anchor << np.uint64(bits)) >> np.uint64(32), wording & _LOW))))
+                owner, tag, start, length, (anchor << np.uint64(bits)) >> np.uint64(32), wording))))
             yield pa.RecordBatch.from_pandas(rows, preserve_index=False)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Copies are settled; first copies of anchors with several wordings ask for a closer look."""
         owner, tag, start, length, anchor, wording = _unpack(rows, *given)
-        order = np.lexsort((owner, wording, anchor))
+        order = np.lexsort((owner, length, wording, anchor))
         owner, tag, start, length, anchor, wording = (x[order] for x in (owner, tag, start, length, anchor, wording))
         new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
-        new = new_anchor | np.r_[True, wording[1:] != wording[:-1]]
+        new = new_anchor | np.r_[True, (wording[1:] != wording[:-1]) | (length[1:] != length[:-1])]
         smallest = owner[np.flatnonzero(new)[np.cumsum(new) - 1]]
         group = np.cumsum(new_anchor) - 1
         heads = np.flatnonzero(new_anchor)

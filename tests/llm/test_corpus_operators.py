@@ -104,6 +104,13 @@ def test_substrings_match_a_plain_scan(docs):
         assert bytes(found[i]["kept"]) == bytes(np.frombuffer(data, np.uint8)[~gone]), i
 
 
+def test_different_wordings_of_a_phrase_are_not_copies(spark):
+    # Made up for the test: the hashes of these texts agree in their lower 32 bits.
+    texts = ['000000000019865 and this line stands in every one.', '000000000087025 and this line stands in every one.']
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["n_removed"] for r in substring_dedup.remove_repeated_substrings(table).collect()] == [0, 0]
+
+
 def test_merged_transforms_find_repeated_strings():
     draw = np.random.default_rng(1)
     for _ in range(30):
