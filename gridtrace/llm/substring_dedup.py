@@ -12,7 +12,8 @@ a document with a smaller id.  The work has four steps:
     a Burrows-Wheeler transform, and the transforms are merged by refining their
     interleaving, one symbol of context per pass.  After ``SPAN`` passes, the
     blocks of equal prefixes are the repeated intervals; no suffix of the merged
-    text is sorted again.
+    text is sorted again.  An anchor with more wordings than one merge takes is
+    split instead: its ``SPAN``-byte strings are dealt by their own hash.
 4.  Spans are joined per document and cut.
 
 Everything between the steps travels as packed arrays, one row per hash range.
@@ -44,6 +45,9 @@ BROADCAST_IDS = 2_000_000
 SHARD_SEGMENTS = 256
 MERGED_SEGMENTS = 1_024
 PACKED = {"ids": np.int64, "tags": np.uint16, "starts": np.uint32, "lengths": np.uint8, "anchors": np.uint32, "wordings": np.uint64}
+CROWDED = 128  # added to the length of segments whose anchor has too many wordings for one merge
+PACKED_STRINGS = -1  # stands for the anchor in rows that hold packed strings
+STRINGS = np.dtype([("hash", np.uint64), ("id", np.int64), ("tag", np.uint16), ("start", np.uint32)])
 _LOW = np.uint64((1 << 32) - 1)
 
 
@@ -155,6 +159,28 @@ def repeated_starts(texts: list[bytes], ids: np.ndarray, span: int = SPAN) -> tu
     return text[found], offset[found]
 
 
+def span_strings(texts: list[bytes], ids: list[int], tags: list[int], starts: list[int]) -> np.ndarray:
+    """Every ``SPAN``-byte string of the given segments, as its hash and place."""
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    text = np.repeat(np.arange(len(texts)), sizes - SPAN + 1)
+    count = np.cumsum(sizes - SPAN + 1)
+    offset = np.arange(len(text)) - (count - sizes + SPAN - 1)[text]
+    at = (ends - sizes)[text] + offset
+    found = np.empty(len(text), STRINGS)
+    found["hash"] = span_hashes(prefix_sums(CODES[np.frombuffer(b"".join(texts), np.uint8)]), at, at + SPAN)
+    found["id"], found["tag"], found["start"] = np.array(ids)[text], np.array(tags)[text], np.array(starts)[text] + offset
+    return found
+
+
+def repeated_strings(strings: np.ndarray) -> np.ndarray:
+    """Those of the strings that a smaller id has too."""
+    order = np.lexsort((strings["id"], strings["hash"]))
+    hashes, ids = strings["hash"][order], strings["id"][order]
+    new = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)])
+    return strings[order[ids > np.repeat(ids[new], np.diff(np.r_[new, len(ids)]))]]
+
+
 def removed_spans(docs: DataFrame) -> DataFrame:
     """``id, tag, spans``: the byte spans to remove, as pairs of unsigned 32-bit numbers, per document that has any."""
     n_parts = 1 << (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
@@ -187,6 +213,8 @@ def removed_spans(docs: DataFrame) -> DataFrame:
         mixed = (np.add.reduceat(new.astype(np.int64), heads) > 1) & (
             np.minimum.reduceat(smallest, heads) < np.maximum.reduceat(smallest, heads))
         copy, open_ = owner > smallest, (owner == smallest) & mixed[group]
+        crowded = (np.add.reduceat(open_.astype(np.int64), heads) > MERGED_SEGMENTS)[group]
+        length = np.where(open_ & crowded, length + np.uint8(CROWDED), length)
         out = []
         for kind, some in (("copy", copy), ("ask", open_)):
             columns = dict(zip(asked, (x[some] for x in (owner, tag, start, length, anchor))))
@@ -213,27 +241,42 @@ def removed_spans(docs: DataFrame) -> DataFrame:
         kind = np.dtype([("start", np.uint32), ("length", np.uint8), ("anchor", np.uint32), ("range", np.int32)])
         for batch in batches:
             columns: dict[str, list] = {name: [] for name in ("range", "anchor", "id", "tag", "start", "text")}
+            crowded: list[tuple[bytes, int, int, int]] = []
             for id_, tag, text, asks in zip(*(batch[name].to_pylist() for name in ("id", "tag", "text", "asks"))):
                 data = text.encode()
                 for start, length, anchor, place in np.frombuffer(asks, kind).tolist():
+                    if length >= CROWDED:
+                        crowded.append((data[start:start + length - CROWDED], id_, tag, start))
+                        continue
                     for name, value in zip(columns, (place, anchor, id_, tag, start, data[start:start + length])):
                         columns[name].append(value)
+            for at in range(0, len(crowded), 3_000):
+                strings = span_strings(*map(list, zip(*crowded[at:at + 3_000])))
+                place = (strings["hash"] >> np.uint64(64 - bits)).astype(np.int64)
+                strings = strings[np.argsort(place, kind="stable")]
+                edges = np.cumsum(np.bincount(place, minlength=n_parts))[:-1]
+                for part, some in enumerate(np.split(strings, edges)):
+                    if len(some):
+                        for name, value in zip(columns, (part, PACKED_STRINGS, 0, 0, 0, some.tobytes())):
+                            columns[name].append(value)
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns.values(), (
                 pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))], list(columns))
 
     def look(rows: pd.DataFrame) -> pd.DataFrame:
         """Merge the transforms of one range, some anchors at a time so that the arrays stay in cache."""
-        rows = rows.sort_values("anchor", kind="stable")
+        packed = rows["anchor"] == PACKED_STRINGS
+        strings = repeated_strings(np.frombuffer(b"".join(rows["text"][packed]), STRINGS))
+        rows = rows[~packed].sort_values("anchor", kind="stable")
         anchor, ids, texts = rows["anchor"].to_numpy(), rows["id"].to_numpy(np.int64), rows["text"].tolist()
         heads = np.flatnonzero(np.diff(anchor, prepend=-1))
-        cuts = np.r_[heads[np.flatnonzero(np.diff(heads // MERGED_SEGMENTS, prepend=-1))], len(rows)]
+        cuts = np.r_[heads[np.flatnonzero(np.diff(heads // MERGED_SEGMENTS, prepend=-1))], len(rows)].astype(np.int64)
         parts = [(a, *repeated_starts(texts[a:b], ids[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
-        text, offset = np.concatenate([a + t for a, t, _ in parts]), np.concatenate([o for *_, o in parts])
+        text, offset = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([a + t for a, t, _ in parts], [o for *_, o in parts]))
         found = rows.iloc[text]
-        part = _document_part(found["id"].to_numpy(np.int64), n_parts)
-        return _rows_by_part(part, n_parts, {
-            "ids": found["id"].to_numpy(np.int64), "tags": found["tag"].to_numpy(), "starts": found["start"].to_numpy() + offset,
-            "lengths": np.full(len(text), SPAN)})
+        owner = np.r_[found["id"].to_numpy(np.int64), strings["id"]]
+        return _rows_by_part(_document_part(owner, n_parts), n_parts, {
+            "ids": owner, "tags": np.r_[found["tag"].to_numpy(), strings["tag"]],
+            "starts": np.r_[found["start"].to_numpy() + offset, strings["start"]], "lengths": np.full(len(owner), SPAN)})
 
     looked = (texts.mapInArrow(cut, "range int, anchor long, id long, tag int, start long, text binary")
                    .groupBy("range").applyInPandas(look, _schema(*spans)))

@@ -111,6 +111,28 @@ def test_different_wordings_of_a_phrase_are_not_copies(spark):
     assert [r["n_removed"] for r in substring_dedup.remove_repeated_substrings(table).collect()] == [0, 0]
 
 
+def test_many_wordings_of_a_phrase_are_not_merged_at_once(spark, monkeypatch):
+    merge, most = substring_dedup.repeated_starts, 16
+
+    def bounded(texts, ids):
+        assert len(texts) < 2 * most
+        return merge(texts, ids)
+
+    monkeypatch.setattr(substring_dedup, "MERGED_SEGMENTS", most)
+    monkeypatch.setattr(substring_dedup, "repeated_starts", bounded)
+    phrase = " this phrase stands in every one of them "
+    texts = [prose(3_000 + k, 6) + f" {k % 40:06d}é" + phrase + f"{k % 30:06d} " + prose(4_000 + k, 6) for k in range(120)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    seen, expected = set(), {}
+    for k, text in enumerate(texts):
+        data = text.encode()
+        strings = [data[i:i + 50] for i in range(len(data) - 49)]
+        gone = {i + j for i, string in enumerate(strings) if string in seen for j in range(50)}
+        expected[k] = bytes(b for i, b in enumerate(data) if i not in gone)
+        seen |= set(strings)
+    assert {k: bytes(r["kept"]) for k, r in by_id(substring_dedup.remove_repeated_substrings(table)).items()} == expected
+
+
 def test_merged_transforms_find_repeated_strings():
     draw = np.random.default_rng(1)
     for _ in range(30):
