@@ -6,8 +6,10 @@ turn's span.  If an output does not go on from the one before, the template
 rewrites history and its rows say so.  The loss mask covers exactly what an
 assistant's text adds between the turn's opening and its close.
 
-Turns of a conversation arrive sorted in one stream, and only a block of
-``BLOCK_TURNS`` turns is rendered together, so neither memory nor the repeated
+Turns of a conversation arrive sorted in one stream.  A template may look at any
+earlier turn, so prefixes start at the first turn.  If a template is declared to
+write each turn without regard to the others, as the default one does, only
+blocks of turns are rendered together, and neither memory nor the repeated
 rendering grows with the length of a conversation.
 
 Defined results: NULL text and NULL role count as empty; rows are ordered by
@@ -27,8 +29,7 @@ from pyspark.sql import functions as F
 
 BLOCK_TURNS = 32
 Turn = tuple[str, str]
-# (turns, role of an opened turn or None) -> text.  A template is called with
-# the turns of one block; outputs of later blocks are appended to earlier ones.
+# (turns, role of an opened turn or None) -> text.
 Template = Callable[[Sequence[Turn], str | None], str]
 
 # Characters the markers use, and what stands for them inside roles and texts.
@@ -69,11 +70,15 @@ def render_block(template: Template, turns: Sequence[Turn]) -> Iterator[tuple[st
 
 
 def format_conversations(conversations: DataFrame, template: Template = marked_turns,
-                         block_turns: int = BLOCK_TURNS) -> DataFrame:
+                         block_turns: int | None = None) -> DataFrame:
     """One row per turn, in order within each partition: ``conv_id, position, role, formatted, loss_start, loss_end, rewrites``.
 
     ``formatted`` texts of a conversation, concatenated by ``position``, are its rendering.
+    ``block_turns`` declares that the template writes each turn without regard to the
+    others; blocks of that many turns are then rendered apart.
     """
+    if template is marked_turns and block_turns is None:
+        block_turns = BLOCK_TURNS
 
     def rendered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv, position, block = None, 0, []

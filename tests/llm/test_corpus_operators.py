@@ -217,6 +217,19 @@ def test_chat_reads_back_and_detects_rewriting(spark):
     assert [made[3] for made in chat.render_block(counted, [("user", "a"), ("user", "b")])] == [True, True]
 
 
+def test_chat_templates_see_all_earlier_turns(spark):
+    # Made-up turns.
+    turns = [("user" if i % 2 else "assistant", f"t{i}") for i in range(70)]
+    table = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    line = lambda turns, opened: "".join(f"{role}:{text};" for role, text in turns) + (f"{opened}:" if opened else "")
+    started = lambda turns, opened=None: "<start>" + line(turns, opened)
+    recent = lambda turns, opened=None: line(turns[-40:], opened)
+    rows = {name: sorted(chat.format_conversations(table, template).collect(), key=lambda r: r["position"])
+            for name, template in (("started", started), ("recent", recent))}
+    assert "".join(r["formatted"] for r in rows["started"]) == started(turns)
+    assert [r["rewrites"] for r in rows["recent"]] == [False] * 40 + [True] * 30
+
+
 def test_mix_keeps_targets_and_limits(docs):
     rows = mixing.mix(docs).collect()
     assert all(0 <= r["copies"] <= 3 for r in rows) and sorted(map(str, rows)) == sorted(map(str, mixing.mix(docs).collect()))
