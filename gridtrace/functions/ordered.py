@@ -78,17 +78,18 @@ def long_key_blocks(raw: DataFrame, key: str, order: str,
                .select(key, F.explode(F.array(F.lit(0).cast("long"), block)).alias(BUCKET)).distinct())
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, blocks: DataFrame | None = None) -> DataFrame:
-    """Inner join of positioned rows with one row per key.
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, blocks: DataFrame | None = None,
+                 how: str = "inner") -> DataFrame:
+    """Join positioned rows with one row per key; ``how="left"`` keeps rows whose key has none.
 
     With ``blocks`` (:func:`long_key_blocks`) the one row is repeated for each
     block of a long key and both sides meet on (key, block): no task gets a
     whole long key, and rows already placed by block are not shuffled again.
     """
     if blocks is None:
-        return rows.join(per_key, key, "inner")
+        return rows.join(per_key, key, how)
     spread = per_key.join(blocks, key, "left").withColumn(BUCKET, F.coalesce(F.col(BUCKET), F.lit(0).cast("long")))
-    return rows.join(spread, [key, BUCKET], "inner")
+    return rows.join(spread, [key, BUCKET], how)
 
 
 def flag_long_keys(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:

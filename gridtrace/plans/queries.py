@@ -520,7 +520,7 @@ def full_perception_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt text of every logged turn of a known-map run.
+    """The prompt text of every logged turn; NULL where the run or its map is unknown.
 
     Silver turns feed three parts of the prompt (the turn itself, the gold
     left, the last moves); they are written once to the shared folder so

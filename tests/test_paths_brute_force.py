@@ -382,5 +382,7 @@ def test_prompt_render_state(spark, sf001, maps):
                 checked["full"] += 1
             if t["direction"] is not None:
                 played.append(t["direction"])
-    assert set(got) == expected_keys
+    logged = {(run_id, t["tour"]) for run_id, own in turns.items() for t in own}
+    assert set(got) == logged > expected_keys
+    assert {got[key] for key in logged - expected_keys} == {None}
     assert checked["vision"] > 0 and checked["full"] > 0
