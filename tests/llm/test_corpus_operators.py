@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gridtrace.llm import (
     bytetext, chat, jaccard_join, language, mixing, packing, passages, quality, substring_dedup, toxicity, vector_search,
 )
@@ -79,6 +80,13 @@ def test_jaccard_components_match_all_pairs(docs, family_rows):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_rows_without_id_are_near_duplicates_too(spark):
+    other = prose(5, 200)
+    rows = [(1, LONG), (None, LONG), (None, edited(LONG, 50)), (None, other), (None, edited(other, 70)), (2, prose(6, 90))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:3]) for r in kept) == [(0, "w5x"), (1, "w1x"), (2, "w6x")]
+
+
 def test_region_join_matches_all_pairs():
     draw = np.random.default_rng(0)
     sets = [np.unique(np.r_[draw.choice(60, 30), 100 + i % 3]) for i in range(80)]
