@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridtrace.llm.bytetext import mix, text_blocks, word_hashes
 
@@ -111,22 +111,23 @@ def _slices(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.Record
         at = end
 
 
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], columns: dict[str, str],
+                        samples: int = SAMPLES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches with text columns replaced by fingerprints, which stand last under their new names."""
+    for batch in batches:
+        rest = [name for name in batch.schema.names if name not in {*columns, *columns.values()}]
+        for part in _slices(batch, list(columns)):
+            found = sample_texts([part[c] for c in columns], samples)
+            marks = [pa.array([row.tobytes().hex() for row in column], pa.string()) for column in found]
+            yield pa.RecordBatch.from_arrays([part[name] for name in rest] + marks, names=[*rest, *columns.values()])
+
+
 def with_fingerprints(texts: DataFrame, columns: dict[str, str], samples: int = SAMPLES) -> DataFrame:
     """Replace text columns by fingerprints: ``columns`` maps each text column to the name of its fingerprint."""
-    given = list(columns)
     rest = [f for f in texts.schema.fields if f.name not in {*columns, *columns.values()}]
-    schema = StructType(list(rest))
-    for name in columns.values():
-        schema = schema.add(name, StringType())
-
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, given):
-                found = sample_texts([part[c] for c in given], samples)
-                marks = [pa.array([row.tobytes().hex() for row in column], pa.string()) for column in found]
-                yield pa.RecordBatch.from_arrays([part[f.name] for f in rest] + marks, names=schema.names)
-
-    return texts.select(*[f.name for f in rest], *given).mapInArrow(fingerprint, schema)
+    schema = StructType(rest + [StructField(name, StringType()) for name in columns.values()])
+    return texts.select(*[f.name for f in rest], *columns).mapInArrow(
+        lambda batches: fingerprint_batches(batches, columns, samples), schema)
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
