@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.operators import (
-    audit, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
+    audit, game_start, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
 )
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
@@ -412,6 +412,28 @@ def turn_hints(spark: SparkSession, data_dir: str) -> DataFrame:
                              memory.winning_path(memory.best_win(b.runs, b.turns), b.turns))
 
 
+def _game_starts(spark: SparkSession, b: Bronze, wh: Warehouse) -> DataFrame:
+    """Memory of every game at its start, written once: prompts and statistics read it several times."""
+    wh.write(game_start.memory_at_game_start(b.runs, b.turns), "game_starts")
+    return wh.read("game_starts")
+
+
+def memory_at_game_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory text and help level of every past game as they were when it started."""
+    b = _bronze(spark, data_dir)
+    return game_start.memory_at_game_start(b.runs, b.turns).drop("victoire").select(
+        "modele", "typologie", "run_id", "debut", "avec_memoire", "n_passees", "niveau", "memoire_texte")
+
+
+def coach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often hints were followed and how games went, per help level."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    starts = _game_starts(spark, b, Warehouse(spark, fresh_dir(spark, "coach_effect")))
+    helped = game_start.help_per_run(runs, b.turns, b.cells, starts)
+    return game_start.coach_effect(runs, turns, starts, helped, _long_run_blocks(b))
+
+
 # ------------------------------------------------------------ model responses
 
 def last_json_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,9 +542,9 @@ def full_perception_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt text of every logged turn; NULL where the run or its map is unknown.
+    """The prompt of every logged turn, with the memory and hints its game started with.
 
-    Silver turns feed three parts of the prompt (the turn itself, the gold
+    Silver turns feed several parts of the prompt (the turn itself, the gold
     left, the last moves); they are written once to the shared folder so
     each part reads only its columns instead of recomputing the windows.
     """
@@ -530,11 +552,5 @@ def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, turns = _silver(b)
     wh = Warehouse(spark, fresh_dir(spark, "prompt_render_batch"))
     wh.write(turns, "silver_turns")
-    turns = wh.read("silver_turns")
-    levels = memory.help_level(b.runs)
-    best = memory.best_win(b.runs, b.turns)
-    mem = memory.experience_memory(levels, memory.iterative_history(b.runs),
-                                   memory.visited_cells(b.runs, b.turns), memory.winning_sequence(best, b.turns))
-    hints = memory.turn_hints(levels, b.cells, paths.coach_moves(memory.layout_cells(b.cells)),
-                              memory.winning_path(best, b.turns))
-    return prompts.prompt_render_batch(runs, turns, b.cells, mem, hints, blocks=_long_run_blocks(b))
+    helped = game_start.help_per_run(runs, b.turns, b.cells, _game_starts(spark, b, wh))
+    return prompts.prompt_render_batch(runs, wh.read("silver_turns"), b.cells, helped, blocks=_long_run_blocks(b))

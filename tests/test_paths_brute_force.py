@@ -245,7 +245,18 @@ def test_greedy_agreement(spark, sf001, maps):
         stats = per_variant.setdefault(run["variante"], [0, 0])
         for t in ts:
             here = (t["pos_avant_row"], t["pos_avant_col"])
-            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"]]
+            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"] and g != (pr, pc)]
+            row, start = rows[(run_id, t["tour"])], starts.get((run_id, run["modele"], run["typologie"]))
+            level, text = (start["niveau"], start["memoire_texte"]) if start else (0, None)
+            assert (row["ors_restants"], row["historique"], row["niveau"], row["memoire_texte"]) == (len(left), played[-8:], level, text)
+            assert text is None or text in prompt
+            assert f"J : ligne {pr}, colonne {pc} ; côté de la carte : {n}.\n" in prompt
+            advice = coach.get((map_id, pr, pc)) if level >= 2 else None
+            if level == 3 and row["indication"] != advice:
+                from_win += 1  # the won game's move from here
+            else:
+                assert row["indication"] == advice
+            assert (row["indication"] is None) or prompt.endswith(f" : {row['indication']}.")
             if not left:
                 continue
             g = min(left, key=lambda x: (abs(x[0] - here[0]) + abs(x[1] - here[1]), x[0], x[1]))
@@ -320,7 +331,11 @@ def test_prompt_render_state(spark, sf001, maps):
     turns = {}
     for t in queries.silver_turns(spark, sf001).collect():
         turns.setdefault(t["run_id"], []).append(t)
-    got = {(r["run_id"], r["tour"]): r["prompt"] for r in queries.prompt_render_batch(spark, sf001).collect()}
+    rows = {(r["run_id"], r["tour"]): r for r in queries.prompt_render_batch(spark, sf001).collect()}
+    got = {key: r["prompt"] for key, r in rows.items()}
+    starts = {(r["run_id"], r["modele"] or "aucun", r["typologie"]): r for r in queries.memory_at_game_start(spark, sf001).collect()}
+    coach = {(r["map_id"], r["r"], r["c"]): r["direction"] for r in queries.coach_moves(spark, sf001).collect()}
+    from_win = 0
     key_to_map = map_keys(maps)
     expected_keys = set()
     checked = {"vision": 0, "full": 0}
@@ -341,7 +356,18 @@ def test_prompt_render_state(spark, sf001, maps):
             expected_keys.add((run_id, t["tour"]))
             prompt = got[(run_id, t["tour"])]
             pr, pc = t["pos_avant_row"], t["pos_avant_col"]
-            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"]]
+            left = [g for g in golds if first_visit.get(g, 10 ** 9) >= t["tour"] and g != (pr, pc)]
+            row, start = rows[(run_id, t["tour"])], starts.get((run_id, run["modele"], run["typologie"]))
+            level, text = (start["niveau"], start["memoire_texte"]) if start else (0, None)
+            assert (row["ors_restants"], row["historique"], row["niveau"], row["memoire_texte"]) == (len(left), played[-8:], level, text)
+            assert text is None or text in prompt
+            assert f"J : ligne {pr}, colonne {pc} ; côté de la carte : {n}.\n" in prompt
+            advice = coach.get((map_id, pr, pc)) if level >= 2 else None
+            if level == 3 and row["indication"] != advice:
+                from_win += 1  # the won game's move from here
+            else:
+                assert row["indication"] == advice
+            assert (row["indication"] is None) or prompt.endswith(f" : {row['indication']}.")
             if run["rayon_vision"] is not None:
                 k = run["rayon_vision"]
                 lines = []
@@ -364,8 +390,8 @@ def test_prompt_render_state(spark, sf001, maps):
                             line += "."
                     lines.append(line)
                 side = 2 * k + 1
+                assert row["vision"] == lines
                 assert f"Carte visible, {side} cases de côté :\n" + "\n".join(lines) + "\n" in prompt
-                assert f"J : ligne {pr}, colonne {pc} ; côté de la carte : {n}.\n" in prompt
                 assert f"Or restant : {len(left)}.\n" in prompt
                 history = py_list(f"'{d}'" for d in played[-8:])
                 assert f"Coups précédents : {history}\n" in prompt, (run_id, t["tour"])
@@ -378,11 +404,11 @@ def test_prompt_render_state(spark, sf001, maps):
                 perception = (f"{{'ennemies_distances': {py_list(map(str, ed))}, 'ennemies_count': {len(ed)}, "
                               f"'golds_distances': {py_list(map(str, gd))}, 'golds_count': {len(gd)}, "
                               f"'nearest_gold_delta': {{'row': {dr}, 'col': {dc}}}}}")
-                assert f" : {perception}\n" in prompt, (run_id, t["tour"])
+                assert row["vision"] is None and f" : {perception}\n" in prompt, (run_id, t["tour"])
                 checked["full"] += 1
             if t["direction"] is not None:
                 played.append(t["direction"])
     logged = {(run_id, t["tour"]) for run_id, own in turns.items() for t in own}
     assert set(got) == logged > expected_keys
     assert {got[key] for key in logged - expected_keys} == {None}
-    assert checked["vision"] > 0 and checked["full"] > 0
+    assert checked["vision"] > 0 and checked["full"] > 0 and from_win > 0
