@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.operators import (
-    audit, game_start, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
+    audit, contests, episodes, game_start, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
 )
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
@@ -359,6 +359,16 @@ def logged_optimum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.logged_optimum_check(spark, silver.silver_runs(b.runs), b.cells)
 
 
+def stuck_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of turns that repeat the same blocked move."""
+    return episodes.stuck_episodes(*_silver(_bronze(spark, data_dir)))
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two agent variants compared on the maps both played."""
+    return contests.head_to_head(silver.silver_runs(_bronze(spark, data_dir).runs))
+
+
 # ------------------------------------------------------------ experience memory
 
 def iterative_history(spark: SparkSession, data_dir: str) -> DataFrame:
