@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from gridtrace.functions.columns import ENEMY, GOLD, PLAYER
 from gridtrace.operators.grid import moves_array, players, unique_cells
-from gridtrace.session import ensure_checkpoint_dir
 
 # Array entries (sources x cells) that one search holds; further sources of a map follow in turn.
 SEARCH_ENTRIES = 1 << 20
@@ -129,17 +128,51 @@ def _indexed_golds(cells: DataFrame) -> DataFrame:
         "map_id", "idx", F.col("_cell.r").alias("r"), F.col("_cell.c").alias("c"))
 
 
+def _tour(legs: np.ndarray, limit: float, width: int | None) -> tuple[float, bool]:
+    """Shortest open tour from the last row of ``legs`` through all columns, and whether states were cut.
+
+    States are (visited gold as bits, last gold); each keeps its least cost.
+    States that cannot end within ``limit`` are dropped, since every gold cell
+    left costs at least the cheapest way into it.
+    """
+    n = legs.shape[1]
+    cheapest = np.where(np.arange(n + 1)[:, None] == np.arange(n), np.inf, legs).min(0)
+    bit = 1 << np.arange(n, dtype=np.int64)
+    visited, last, cost, cut = bit, np.arange(n), legs[n], False
+    rest = cheapest.sum() - cheapest
+    for _ in range(n - 1):
+        steps = []
+        for gold in range(n):
+            able = np.flatnonzero((visited & bit[gold]) == 0)
+            total, left = cost[able] + legs[last[able], gold], rest[able] - cheapest[gold]
+            kept = total + left <= limit
+            steps.append((visited[able[kept]] | bit[gold], np.full(kept.sum(), gold), total[kept], left[kept]))
+        visited, last, cost, rest = (np.concatenate(x) for x in zip(*steps))
+        order = np.lexsort((cost, last, visited))
+        order = order[np.r_[True, (np.diff(visited[order]) != 0) | (np.diff(last[order]) != 0)][:len(order)]]
+        if width is not None and len(order) > width:
+            order, cut = order[np.argsort((cost + rest)[order], kind="stable")[:width]], True
+        visited, last, cost, rest = visited[order], last[order], cost[order], rest[order]
+    return cost.min(), cut
+
+
+def shortest_tour(legs: np.ndarray) -> int:
+    """Fewest steps from a start (last row) through all gold cells (columns), in any order.
+
+    A narrow search finds a good tour; the full search then only keeps what could beat it.
+    """
+    found, cut = _tour(legs, np.inf, 1_000)
+    return int(_tour(legs, found, None)[0] if cut else found)
+
+
 def map_path_facts(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """Gold counts, reachable gold and optimal steps per map with a player, from one BFS.
 
-    ``premier`` is the smallest BFS distance to a gold cell.  ``tout`` is the
-    shortest open tour player -> all gold: a subset dynamic program over
-    states (map, visited gold, last gold) with one join + min round per
-    gold, n^2 * 2^n states per map instead of n! orders.  Both are 0 without
-    gold; ``tout`` is NULL when any gold is unreachable, and such maps take
-    no part in the tour search.
+    ``premier`` is the smallest BFS distance to a gold cell, ``tout`` the
+    shortest open tour player -> all gold.  Both are 0 without gold; ``tout`` is
+    NULL when any gold is unreachable.  A map's tour is searched in one task
+    from the distances between its gold cells.
     """
-    ensure_checkpoint_dir(spark)
     uc = unique_cells(cells)
     p = players(uc).select("map_id", "player_r", "player_c")
     golds = _indexed_golds(uc)
@@ -152,37 +185,25 @@ def map_path_facts(spark: SparkSession, cells: DataFrame) -> DataFrame:
     dist = bfs(uc, sources, ["src"], wanted=F.col("entity") == GOLD)
     # Leg lengths between sources and gold cells.
     legs = dist.join(golds.withColumnRenamed("idx", "dst"), ["map_id", "r", "c"], "inner") \
-               .select("map_id", "src", "dst", "distance")
-    legs = legs.where(F.col("src") != F.col("dst")).checkpoint()
-    from_player = legs.where(F.col("src") == -1).groupBy("map_id").agg(
-        F.count(F.lit(1)).alias("n_or_accessible"), F.min("distance").alias("premier"))
-
-    complete = (from_player.join(n_gold, "map_id").where(F.col("n_or_accessible") == F.col("n_or"))
-                           .select("map_id", "n_or").checkpoint())
-    # States of tours through k gold cells: (map, sorted visited gold, last gold) -> least cost.
-    layer = (legs.where(F.col("src") == -1).join(complete, "map_id")
-                 .select("map_id", "n_or", F.array("dst").alias("visited"), F.col("dst").alias("last"),
-                         F.col("distance").alias("cost")).checkpoint())
-    steps = legs.where(F.col("src") >= 0).select("map_id", F.col("src").alias("last"), "dst", "distance")
-    tours = []
-    for k in range(1, (complete.agg(F.max("n_or")).first()[0] or 0) + 1):
-        tours.append(layer.where(F.col("n_or") == k).groupBy("map_id").agg(F.min("cost").alias("tout")))
-        layer = (layer.where(F.col("n_or") > k).join(steps, ["map_id", "last"], "inner")
-                 .where(~F.array_contains("visited", F.col("dst")))
-                 .select("map_id", "n_or", F.array_sort(F.array_append("visited", F.col("dst"))).alias("visited"),
-                         F.col("dst").alias("last"), (F.col("cost") + F.col("distance")).alias("cost"))
-                 .groupBy("map_id", "n_or", "visited", "last").agg(F.min("cost").alias("cost"))
-                 .checkpoint())
-    tout = reduce(DataFrame.unionByName, tours) if tours else complete.select("map_id", F.lit(None).cast("int").alias("tout"))
-
-    out = (p.select("map_id").join(n_gold, "map_id", "left").join(from_player, "map_id", "left")
-           .join(tout, "map_id", "left")
+               .select("map_id", "src", "dst", "distance").join(n_gold, "map_id")
+
+    def search(map_legs: pd.DataFrame) -> pd.DataFrame:
+        n, start = int(map_legs["n_or"].iloc[0]), map_legs[map_legs["src"] == -1]
+        tour = None
+        if len(start) == n:
+            lengths = np.full((n + 1, n), np.inf)
+            lengths[map_legs["src"], map_legs["dst"]] = map_legs["distance"]
+            tour = shortest_tour(lengths)
+        return pd.DataFrame({"map_id": map_legs["map_id"].iloc[:1], "n_or_accessible": len(start),
+                             "premier": start["distance"].min() if len(start) else None, "tout": tour}).astype(
+                                 {"premier": "Int32", "tout": "Int32"})
+
+    found = legs.groupBy("map_id").applyInPandas(search, "map_id long, n_or_accessible long, premier int, tout int")
+    out = (p.select("map_id").join(n_gold, "map_id", "left").join(found, "map_id", "left")
            .withColumn("n_or", F.coalesce(F.col("n_or"), F.lit(0)).cast("long"))
            .withColumn("n_or_accessible", F.coalesce(F.col("n_or_accessible"), F.lit(0)).cast("long")))
-    return out.select(
-        "map_id", "n_or", "n_or_accessible",
-        F.when(F.col("n_or") == 0, F.lit(0)).otherwise(F.col("premier")).cast("int").alias("premier"),
-        F.when(F.col("n_or") == 0, F.lit(0)).otherwise(F.col("tout")).cast("int").alias("tout"))
+    return out.select("map_id", "n_or", "n_or_accessible",
+                      *[F.when(F.col("n_or") == 0, F.lit(0)).otherwise(F.col(c)).cast("int").alias(c) for c in ("premier", "tout")])
 
 
 def optimal_steps(spark: SparkSession, cells: DataFrame) -> DataFrame:

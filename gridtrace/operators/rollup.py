@@ -248,8 +248,8 @@ def run_matrix(spark: SparkSession, runs: DataFrame, n_seeds: int = MATRIX_SEEDS
          .alias("_radii"))
     plan = axes.select(F.explode("_typologies").alias("typologie"), "_brains", "_radii")
     plan = plan.select("typologie", F.explode("_brains").alias("cerveau"), "_radii")
-    radius = F.explode(F.when((F.col("cerveau") == "llm_local") & (F.size("_radii") > 0),
-                              F.col("_radii").cast("array<int>"))
+    # Without a logged radius, llm_local has no configuration at all.
+    radius = F.explode(F.when(F.col("cerveau") == "llm_local", F.col("_radii").cast("array<int>"))
                         .otherwise(F.array(F.lit(None).cast("int"))))
     plan = plan.select("typologie", "cerveau", radius.alias("rayon_vision"))
     seed = F.explode(F.when(F.col("typologie") == "aleatoire",

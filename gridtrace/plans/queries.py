@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtrace.operators import (
-    audit, contests, episodes, game_start, gold, grid, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
+    audit, contests, episodes, game_start, gold, grid, latency, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
 )
 from gridtrace.plans import comparison
 from gridtrace.plans import warehouse
@@ -216,6 +216,14 @@ def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.latency_quantiles_approx(*_silver(b), blocks=_long_run_blocks(b))
 
 
+def latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and p95 latency per variant over thirty days up to each day; the daily summaries are written."""
+    b = _bronze(spark, data_dir)
+    wh = Warehouse(spark, fresh_dir(spark, "latency"))
+    wh.write(latency.daily_latency(*_silver(b), _long_run_blocks(b)), "daily_latency")
+    return latency.latency_trend(wh.read("daily_latency"))
+
+
 def run_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark plan expanded into run configurations with labels."""
     return rollup.run_matrix(spark, _bronze(spark, data_dir).runs)

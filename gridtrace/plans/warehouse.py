@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtrace.functions.ordered import with_bucket
+from gridtrace.functions.ordered import long_key_blocks, with_bucket
 from gridtrace.operators import gold, quality, report, silver
 from gridtrace.sources.bronze import Bronze
 
 
-
 @dataclass
 class Warehouse:
     """Locations of the tables of one warehouse folder."""
@@ -41,7 +40,7 @@ def build_tables(bronze: Bronze, wh: Warehouse) -> None:
     runs = wh.read("silver_runs")
     turns = with_bucket(wh.read("silver_turns"), "tour")
     wh.write(gold.run_kpis(runs, turns), "run_kpis")
-    wh.write(gold.rolling_gold_distance(runs, turns), "rolling_gold_distance")
+    wh.write(gold.rolling_gold_distance(runs, turns, long_key_blocks(bronze.turns, "run_id", "tour")), "rolling_gold_distance")
     wh.write(gold.scenario_variant_kpis(wh.read("run_kpis"), bronze.registry),
              "scenario_variant_kpis")
     wh.write(bronze.registry, "model_registry")

@@ -130,7 +130,4 @@ TURN_REQUIRED = [
     "pos_avant_row", "pos_avant_col", "pos_apres_row", "pos_apres_col", "ors_restants",
 ]
 
-# Version that introduced each late column.
-RUN_COLUMN_SINCE = {"n_or_accessible": 2, "iteration": 3, "memoire": 3}
-TURN_COLUMN_SINCE = {"raison": 4}
 CURRENT_VERSION = 4
