@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +60,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of results that are no longer in use.
+
+    Spark deletes them when the JVM collects the plans that made them, by default
+    every half hour.  Call this after a large step was checkpointed and its
+    DataFrame is out of scope, so that the next step finds the disk free.
+    """
+    gc.collect()
+    for _ in range(2):  # the JVM learns a moment later what Python no longer holds
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root for tables written by a job."""
     root = ensure_checkpoint_dir(spark)
