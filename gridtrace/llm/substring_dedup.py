@@ -298,7 +298,7 @@ def removed_spans(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
-    """Add ``kept`` (the bytes left, as binary), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    """Replace ``text`` by ``kept`` (the bytes left, as binary), ``n_bytes``, ``n_removed`` and ``n_spans``."""
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.withColumns({
         "_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))), "_text": F.coalesce("text", F.lit("")),
@@ -307,13 +307,13 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
     found = broadcast_if_small(found.withColumnsRenamed({"id": "_id", "tag": "_tag", "spans": "_spans"}))
 
     results = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]
-    own = [field for field in docs.schema.fields if field.name not in {r.name for r in results}]
+    own = [field for field in docs.schema.fields if field.name not in {"text", *(r.name for r in results)}]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             rows = []
-            for text, packed in zip(batch["_text"].to_pylist(), batch["_spans"].to_pylist()):
-                data, pairs = text.encode(), np.frombuffer(packed or b"", np.uint32).reshape(-1, 2).tolist()
+            for text, packed in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist()):
+                data, pairs = (text or "").encode(), np.frombuffer(packed or b"", np.uint32).reshape(-1, 2).tolist()
                 ends = [0, *(end for _, end in pairs)]
                 kept = b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in pairs), len(data)]))
                 rows.append((kept, len(data), len(data) - len(kept), len(pairs)))
@@ -321,4 +321,4 @@ def remove_repeated_substrings(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in own), *made], [f.name for f in [*own, *results]])
 
     joined = keyed.join(found, ["_id", "_tag"], "left")
-    return joined.select(*[f.name for f in own], "_text", "_spans").mapInArrow(cut, T.StructType([*own, *results]))
+    return joined.select(*[f.name for f in own], "text", "_spans").mapInArrow(cut, T.StructType([*own, *results]))
