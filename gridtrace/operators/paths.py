@@ -161,6 +161,8 @@ def shortest_tour(legs: np.ndarray) -> int:
 
     A narrow search finds a good tour; the full search then only keeps what could beat it.
     """
+    if legs.shape[1] > 62:
+        raise ValueError(f"a map with {legs.shape[1]} gold cells has more than a tour search can tell apart (62)")
     found, cut = _tour(legs, np.inf, 1_000)
     return int(_tour(legs, found, None)[0] if cut else found)
 
