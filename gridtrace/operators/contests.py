@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,65 @@ def head_to_head(silver_runs: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("n_epreuves"), F.count_if(F.col("outcome") > 0).alias("victoires_a"),
                       F.count_if(F.col("outcome") < 0).alias("victoires_b"), F.count_if(F.col("outcome") == 0).alias("egalites"),
                       ratio("a").alias("taux_or_a"), ratio("b").alias("taux_or_b")))
+
+
+def fit_strengths(first: np.ndarray, second: np.ndarray, points: np.ndarray, points_against: np.ndarray, n: int) -> np.ndarray:
+    """Log strengths that make the points most likely, by Newton's method; they add up to 0 within each linked group.
+
+    ``first`` and ``second`` number the two players of each pairing.  Every pairing
+    has points on both sides, so the likelihood has one finite maximum per group.
+    """
+    def likelihood(strength: np.ndarray) -> float:
+        lead = strength[first] - strength[second]
+        return -(points * np.logaddexp(0, -lead) + points_against * np.logaddexp(0, lead)).sum()
+
+    strength = np.zeros(n)
+    while True:
+        chance = 1 / (1 + np.exp(strength[second] - strength[first]))
+        missing = points * (1 - chance) - points_against * chance
+        slope = np.bincount(first, missing, n) - np.bincount(second, missing, n)
+        weight = (points + points_against) * chance * (1 - chance)
+        curve = np.diag(np.bincount(first, weight, n) + np.bincount(second, weight, n))
+        np.add.at(curve, (first, second), -weight)
+        np.add.at(curve, (second, first), -weight)
+        # The least-squares solution keeps every group's sum at 0.
+        step = np.linalg.lstsq(curve, slope, rcond=1e-12)[0]
+        while np.abs(step).max() > 1e-10 and likelihood(strength + step) < likelihood(strength):
+            step = step / 2
+        strength = strength + step
+        if np.abs(step).max() <= 1e-10:
+            return strength
+
+
+def linked_groups(first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
+    """Per player, the smallest number among all players it is linked with."""
+    group = np.arange(n)
+    while True:
+        smallest = group.copy()
+        np.minimum.at(smallest, first, group[second])
+        np.minimum.at(smallest, second, group[first])
+        smallest = smallest[smallest]
+        if (smallest == group).all():
+            return group
+        group = smallest
+
+
+def variant_strength(results: DataFrame) -> DataFrame:
+    """One strength per variant from all head-to-head results; a beats b with chance force_a / (force_a + force_b).
+
+    A tie counts half for each side, and each pairing adds half a point to both.
+    Strengths are comparable within a ``groupe`` of variants linked by results,
+    where their geometric mean is 1.  The fit sees one row per pair of variants,
+    whatever the number of games behind it, so one task holds it.
+    """
+    def fitted(pairs: pd.DataFrame) -> pd.DataFrame:
+        names = sorted({*pairs["variante_a"], *pairs["variante_b"]})
+        number = {name: i for i, name in enumerate(names)}
+        first, second = (pairs[side].map(number).to_numpy() for side in ("variante_a", "variante_b"))
+        points, against = ((pairs[won] + pairs["egalites"] / 2 + 0.5).to_numpy() for won in ("victoires_a", "victoires_b"))
+        strength, group = fit_strengths(first, second, points, against, len(names)), linked_groups(first, second, len(names))
+        return pd.DataFrame({"variante": names, "groupe": [names[i] for i in group],
+                             "n_adversaires": np.bincount(np.r_[first, second], minlength=len(names)), "force": np.exp(strength)})
+
+    wins = results.select("variante_a", "variante_b", "victoires_a", "victoires_b", "egalites")
+    return wins.groupBy().applyInPandas(fitted, "variante string, groupe string, n_adversaires long, force double")

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from gridtrace.functions.columns import (
     ENEMY, GOLD, MOVES, PLAYER, RANDOM_TYPOLOGY, VOID, greedy_direction,
 )
+from gridtrace.functions.sizing import broadcast_if_small
 
 VISION_RADII = [1, 2, 3]
+# Fixed layouts beyond this number are met by shuffle.
+MAX_BROADCAST_MAPS = 1_000
 
 # Characters of the vision window: outside the grid or missing cell, then by entity code.
 OUTSIDE_CHAR = "#"
@@ -183,10 +186,41 @@ def run_map_key(typologie: Column, seed: Column) -> Column:
             .otherwise(F.concat(F.lit("layout:"), typologie))
 
 
+def _join_by_kind(runs: DataFrame, layouts: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Runs with the fields of the struct ``facts`` found by ``key`` among fixed layouts or random maps.
+
+    The few fixed layouts hold most runs, so they are broadcast once a count
+    proves them few.  Only random maps are met by shuffle; there, runs on
+    layouts are spread by run, as they have nothing to find.
+    """
+    layouts = broadcast_if_small(layouts.select(key, F.col("facts").alias("_layout")), MAX_BROADCAST_MAPS)
+    others = others.select(key, F.col("facts").alias("_other"), F.lit(0).cast("long").alias("_spread"))
+    spread = F.when(F.col("typologie") == RANDOM_TYPOLOGY, F.lit(0)).otherwise(F.pmod(F.xxhash64("run_id"), F.lit(1000)) + 1)
+    found = (runs.join(layouts, key, "left").withColumn("_spread", spread)
+                 .join(others, [key, "_spread"], "left").withColumn("_map", F.coalesce("_layout", "_other")))
+    if how == "inner":
+        found = found.where(F.col("_map").isNotNull())
+    return found.select(*runs.columns, "_map.*")
+
+
+def join_map_facts(runs: DataFrame, facts: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
+    """Runs (with ``map_id``, ``typologie``) with ``facts``, one row per map; ``how="left"`` keeps runs whose map has none.
+
+    ``facts`` is read several times; store it first if it is costly.
+    """
+    is_random = F.col("typologie") == RANDOM_TYPOLOGY
+    kinds = cells.groupBy("map_id").agg(F.bool_or(F.col("seed").isNull() & ~is_random).alias("_fixed"),
+                                        F.bool_or(F.col("seed").isNotNull()).alias("_drawn"))
+    packed = facts.select("map_id", F.struct(*[c for c in facts.columns if c != "map_id"]).alias("facts")).join(kinds, "map_id")
+    return _join_by_kind(runs, packed.where("_fixed"), packed.where("_drawn"), "map_id", how)
+
+
 def runs_with_map(silver_runs: DataFrame, cells: DataFrame) -> DataFrame:
     """Silver runs joined with the map they were played on; unknown maps drop out."""
     keyed = silver_runs.withColumn("map_key", run_map_key(F.col("typologie"), F.col("seed")))
-    return keyed.join(map_keys(cells), "map_key", "inner").drop("map_key")
+    keys = lambda part: map_keys(part).select("map_key", F.struct("map_id", "taille").alias("facts"))
+    fixed = F.col("seed").isNull() & (F.col("typologie") != RANDOM_TYPOLOGY)
+    return _join_by_kind(keyed, keys(cells.where(fixed)), keys(cells.where(F.col("seed").isNotNull())), "map_key").drop("map_key")
 
 
 # Reference SQL (DuckDB dialect) over the cells table.

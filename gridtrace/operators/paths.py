@@ -128,6 +128,13 @@ def _indexed_golds(cells: DataFrame) -> DataFrame:
         "map_id", "idx", F.col("_cell.r").alias("r"), F.col("_cell.c").alias("c"))
 
 
+def gold_distances(cells: DataFrame) -> DataFrame:
+    """Fewest steps from every cell to the nearest gold of its map; cells that reach none are absent."""
+    on_map = F.col("r").between(0, F.col("taille") - 1) & F.col("c").between(0, F.col("taille") - 1)
+    golds = _indexed_golds(cells.where(on_map)).withColumnRenamed("idx", "_gold")
+    return bfs(cells, golds, ["_gold"]).groupBy("map_id", "r", "c").agg(F.min("distance").alias("distance"))
+
+
 def _tour(legs: np.ndarray, limit: float, width: int | None) -> tuple[float, bool]:
     """Shortest open tour from the last row of ``legs`` through all columns, and whether states were cut.
 

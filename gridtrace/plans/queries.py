@@ -10,17 +10,21 @@ the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtrace.operators import (
-    audit, contests, episodes, game_start, gold, grid, latency, local_models, memory, paths, prompts, quality, report, responses, rollup, silver,
+    answers, audit, contests, episodes, forecast, game_start, gold, greedy_games, grid, latency, local_models, lost_steps as overhead, memory,
+    paths, prompts, quality, report, responses, rollup, silver,
 )
-from gridtrace.plans import comparison
+from gridtrace.plans import comparison, publish
 from gridtrace.plans import warehouse
 from gridtrace.plans.warehouse import Warehouse
+from gridtrace.functions.columns import LOCAL_BRAIN
 from gridtrace.functions.ordered import BUCKET, LONG, long_key_blocks
-from gridtrace.session import fresh_dir, shared_dir
+from gridtrace.session import ensure_checkpoint_dir, fresh_dir, shared_dir
 from gridtrace.sources.bronze import table_path
 from gridtrace.streaming import ingest, refresh
 from gridtrace.sources import census, landing
@@ -377,6 +381,34 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return contests.head_to_head(silver.silver_runs(_bronze(spark, data_dir).runs))
 
 
+def variant_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All agent variants on one scale, from their head-to-head results."""
+    return contests.variant_strength(head_to_head(spark, data_dir))
+
+
+def lost_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps lost to invalid answers, blocked moves and detours on the way to each run's first gold."""
+    b = _bronze(spark, data_dir)
+    return overhead.lost_steps(*_silver(b), b.cells, _long_run_blocks(b))
+
+
+def greedy_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greedy player's games on every map for both objectives; each call plays and logs new games in bronze."""
+    wh = Warehouse(spark, fresh_dir(spark, "greedy_games"))
+    wh.write(greedy_games.greedy_games(_bronze(spark, data_dir).cells, uuid.uuid4().hex), "results")
+    results = wh.read("results")
+    root = _stream_root(spark, "greedy_benchmark", table_path(data_dir, "map_cells"))
+    landing.land_run_results(results, f"{root}/game_runs", f"{root}/game_turns", f"{root}/quarantine")
+    return greedy_games.game_summary(results)
+
+
+def early_stop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of success after ten turns for the latest fifth of all games, by a model that is kept."""
+    ensure_checkpoint_dir(spark)
+    games = forecast.early_games(*_silver(_bronze(spark, data_dir)))
+    return forecast.early_stop_forecast(games, fresh_dir(spark, "early_stop_model"))
+
+
 # ------------------------------------------------------------ experience memory
 
 def iterative_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,6 +566,13 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ composite jobs and landing
 
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold, publish them in one step, and list the published names with their rows."""
+    root = _stream_root(spark, "warehouse_publish", *(table_path(data_dir, t) for t in ("game_runs", "game_turns", "model_registry")))
+    publish.publish(spark, _bronze(spark, data_dir), root)
+    return publish.published_names(spark, publish.open_published(spark, root))
+
+
 def local_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-model ranking plus its side datasets, written as tables."""
     return comparison.local_model_comparison(spark, _bronze(spark, data_dir),
@@ -559,16 +598,32 @@ def full_perception_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.full_perception_prompt(_bronze(spark, data_dir).cells)
 
 
-def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt of every logged turn, with the memory and hints its game started with.
+def _prompts(spark: SparkSession, b: Bronze, runs: DataFrame, turns: DataFrame, wh: Warehouse) -> DataFrame:
+    """Prompts of the given silver turns.
 
-    Silver turns feed several parts of the prompt (the turn itself, the gold
-    left, the last moves); they are written once to the shared folder so
+    The turns feed several parts of the prompt (the turn itself, the gold
+    left, the last moves); they are written once as ``silver_turns`` so
     each part reads only its columns instead of recomputing the windows.
     """
-    b = _bronze(spark, data_dir)
-    runs, turns = _silver(b)
-    wh = Warehouse(spark, fresh_dir(spark, "prompt_render_batch"))
     wh.write(turns, "silver_turns")
     helped = game_start.help_per_run(runs, b.turns, b.cells, _game_starts(spark, b, wh))
     return prompts.prompt_render_batch(runs, wh.read("silver_turns"), b.cells, helped, blocks=_long_run_blocks(b))
+
+
+def prompt_render_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt of every logged turn, with the memory and hints its game started with."""
+    b = _bronze(spark, data_dir)
+    return _prompts(spark, b, *_silver(b), Warehouse(spark, fresh_dir(spark, "prompt_render_batch")))
+
+
+def answer_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How uniformly each local model answers questions that it was asked repeatedly."""
+    b = _bronze(spark, data_dir)
+    runs, turns = _silver(b)
+    wh = Warehouse(spark, fresh_dir(spark, "answer_stability"))
+    wh.write(runs.where((F.col("cerveau") == LOCAL_BRAIN) & F.col("rayon_vision").isNotNull()), "local_runs")
+    local = wh.read("local_runs")
+    told = _prompts(spark, b, local, turns.join(local.select("run_id"), "run_id", "left_semi"), wh).where(F.col("vision").isNotNull())
+    sizes = grid.runs_with_map(local, b.cells).select("run_id", "modele", "taille")
+    answered = wh.read("silver_turns").select("run_id", "tour", "pos_avant_row", "pos_avant_col", "direction")
+    return answers.answer_stability(told.join(answered, ["run_id", "tour"]).join(sizes, "run_id"))
