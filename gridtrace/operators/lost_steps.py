@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtrace.functions.ordered import join_per_key
+from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators import grid
 from gridtrace.operators.paths import gold_distances
 from gridtrace.session import ensure_checkpoint_dir
 
+# Maps whose distances (one number per cell) may be broadcast; beyond, AQE splits the runs of frequent maps.
+MAX_BROADCAST_MAPS = 10_000
+
 
 def _cell(row: Column, col: Column) -> Column:
     """A cell as one number, also for positions off the map."""
@@ -28,8 +32,8 @@ def lost_steps(silver_runs: DataFrame, silver_turns: DataFrame, cells: DataFrame
     ensure_checkpoint_dir(cells.sparkSession)
     entry = F.struct(_cell(F.col("r"), F.col("c")), F.col("distance"))
     distances = gold_distances(cells).groupBy("map_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_left")).checkpoint()
-    runs = grid.runs_with_map(silver_runs, cells).select("run_id", "map_id", "typologie")
-    runs = grid.join_map_facts(runs, distances, cells, "left")
+    runs = grid.runs_with_map(silver_runs, cells).select("run_id", "map_id")
+    runs = runs.join(broadcast_if_small(distances, MAX_BROADCAST_MAPS), "map_id", "left")
     first_gold = silver_turns.groupBy("run_id").agg(F.min(F.when(F.col("or_ramasse"), F.col("tour"))).alias("_first_gold"))
     turns = join_per_key(silver_turns, runs.join(first_gold, "run_id").select("run_id", "_left", "_first_gold"), "run_id", blocks)
     turns = (turns.where(F.col("_first_gold").isNull() | (F.col("tour") <= F.col("_first_gold")))
