@@ -65,7 +65,10 @@ def render_block(template: Template, turns: Sequence[Turn]) -> Iterator[tuple[st
         if role == "assistant" and not rewrites:
             start = len(template(turns[:k], role)) - kept
             end = start + len(after) - len(template([*turns[:k], (role, "")], None))
-        yield ("" if k else before) + after[kept:], start, end, rewrites
+        # The first turn also carries what the template writes before any turn.
+        preamble = "" if k else before[:kept]
+        shift = len(preamble) if end else 0
+        yield preamble + after[kept:], start + shift, end + shift, rewrites
         before = after
 
 
