@@ -67,6 +67,19 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def test_sets_of_a_large_family_all_meet(spark):
+    """Twelve sets share one shingle and nothing else: none links, so every two must meet in a task."""
+    names = [bytes([i]) for i in range(12)]
+    members = spark.createDataFrame([(b"f", n, [0, i + 1]) for i, n in enumerate(names)], "family binary, digest binary, hashes array<long>")
+    shared = spark.createDataFrame([(n, 0, names[0]) for n in names], "digest binary, shingle long, centre binary")
+    left, links = jaccard_join._spread_large_families(members, shared, 80, 4)
+    tasks = {}
+    for row in left.collect():
+        tasks.setdefault(bytes(row["family"]), set()).add(bytes(row["digest"]))
+    assert links.isEmpty() and len(tasks) > 1
+    assert all(any({a, b} <= task for task in tasks.values()) for a in names for b in names)
+
+
 @pytest.mark.parametrize("family_rows", [4096, 2])
 def test_jaccard_components_match_all_pairs(docs, family_rows):
     sets = {i: shingles(t) for i, t in TEXTS.items()}
