@@ -49,7 +49,8 @@ def _refresh_batch(spark: SparkSession, root: str, n_buckets: int):
         runs = batch.where(F.col("_kind") == "run").select("_run.*", "bucket", "batch_id")
         turns = batch.where(F.col("_kind") == "turn").select("_turn.*", "bucket", "batch_id")
         for df, path in ((runs, raw_runs), (turns, raw_turns)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Writing by bucket sorts each task's rows; even ranges keep that small however large the landed files are.
+            (df.repartitionByRange("bucket", F.xxhash64(*df.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("bucket", "batch_id").parquet(path))
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
         if not touched:
