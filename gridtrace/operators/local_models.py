@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtrace.functions.columns import LOCAL_BRAIN, as_int01, position_text, ratio
-from gridtrace.functions.ordered import block_columns, with_preceding, with_running_count
+from gridtrace.functions.ordered import BUCKET, block_columns, join_per_key, with_bucket, with_preceding, with_running_count
 from gridtrace.operators.silver import SILVER_CTES_SQL
 
 REFERENCE_COLUMNS = [
@@ -49,19 +49,25 @@ def reference_run_set(runs: DataFrame) -> DataFrame:
              .select(*REFERENCE_COLUMNS, _lot().alias("lot")))
 
 
-def gold_progress_by_turn(reference: DataFrame, turns: DataFrame) -> DataFrame:
+def gold_progress_by_turn(reference: DataFrame, turns: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Mean cumulative gold and mean gold distance by (modele, tour).
 
     Every bronze turn row pairs with every reference row of its run.  Turns are
     first reduced per (run, tour) to sums and counts, so the join carries one
     row per logged turn number and the result stays an exact mean of pairs.
+
+    Few turns are logged twice, so reducing them where they are read would only
+    fill memory.  They are dealt by run and turn block first; with ``blocks`` of
+    the long runs the join keeps them there.
     """
-    per_turn = turns.groupBy("run_id", "tour").agg(
+    placed = with_bucket(turns.select("run_id", "tour", "ors_restants", "distance_or"), "tour")
+    placed = placed.withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0).cast("long")) if blocks is not None else F.lit(0).cast("long"))
+    per_turn = placed.repartition("run_id", BUCKET).groupBy("run_id", BUCKET, "tour").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("ors_restants").alias("_sum_left"),
         F.sum("distance_or").alias("_sum_dist"),
         F.count("distance_or").alias("_n_dist"))
-    pairs = per_turn.join(reference.select("run_id", "modele", "n_or_initial"), "run_id", "inner")
+    pairs = join_per_key(per_turn, reference.select("run_id", "modele", "n_or_initial"), "run_id", blocks)
     agg = pairs.groupBy("modele", "tour").agg(
         F.sum(F.col("_rows") * F.col("n_or_initial") - F.col("_sum_left")).alias("_sum_gold"),
         F.sum("_rows").alias("n_pairs"),

@@ -248,7 +248,7 @@ def reference_run_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_progress_by_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cumulative gold and distance per model and turn over the reference set."""
     b = _bronze(spark, data_dir)
-    return local_models.gold_progress_by_turn(local_models.reference_run_set(b.runs), b.turns)
+    return local_models.gold_progress_by_turn(local_models.reference_run_set(b.runs), b.turns, _long_run_blocks(b))
 
 
 def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
