@@ -219,6 +219,22 @@ def test_every_alike_passage_is_found(spark):
     assert n_alike > 500
 
 
+def test_rows_grow_with_the_near_copies_not_their_pairs(spark):
+    # Made-up near copies: each shares its edits with some of the others.
+    draw, rows = np.random.default_rng(7), []
+    for i in range(200):
+        words = prose(4_000, 150).split()
+        for at in draw.choice(np.arange(5, 145, 20), 2, replace=False):
+            words[at] = f"edit{at}x{draw.integers(3)}"
+        rows.append((i, " ".join(words)))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(1, 200)) and len(found) < 5 * 200
+    covered = {i: set() for i in range(200)}
+    for r in found:
+        covered[r["doc_id"]] |= set(range(r["start_word"], r["end_word"]))
+    assert all(len(covered[i]) >= 140 for i in range(20, 200))
+
+
 def test_an_insertion_does_not_end_a_passage():
     passage, added = np.arange(86, dtype=np.uint32), np.arange(1_000, 1_014, dtype=np.uint32)
     longer = np.r_[passage[:41], added, passage[45:]]
