@@ -173,6 +173,19 @@ def test_passages_found_and_cut(docs):
     assert left[10]["text"].strip() == prose(2, 90)
 
 
+def test_many_spans_or_ids_are_not_broadcast(spark):
+    plan = lambda made: made._jdf.queryExecution().optimizedPlan().toString()
+    docs = spark.createDataFrame([(i, "a b c", "en", "s", 5, "x") for i in range(3)], SCHEMA)
+    for n, sent in ((2, True), (70_000, False)):  # spans in each of three documents
+        spans = spark.range(3 * n).select((F.col("id") % 3).alias("doc_id"), F.lit(0).cast("long").alias("start_word"),
+                                          (F.col("id") + 1).alias("end_word"))
+        assert ("strategy=broadcast" in plan(passages.remove_passages(docs, spans))) == sent
+    copies = spark.range(200_002).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("en").alias("lang"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, copies, "")
+    without = [line for line in plan(kept).splitlines() if "LeftAnti" in line and "<=>" not in line]
+    assert without and not any("strategy=broadcast" in line for line in without) and kept.count() == 1
+
+
 def test_passages_are_found_beside_fragments_of_them(spark):
     rows, wanted = [], set()
     for k in range(20):
