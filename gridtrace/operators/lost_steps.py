lost_steps: read and shuffle the turns once

Symptom: lost_steps shuffled every turn twice, once to find each run's first gold and once to count the turns before it.
Evidence: on 2.9 million turns (0.07 GB), both shuffles wrote 193 MB each, of 463 MB in all; 7.65 million rows were read.
Fix: find the first gold within each turn block, sum the counted turns per block where they lie, and only bring the sums of a run's blocks together; blocks after the first gold are left out.
Effect: at 1 GB of input CPU 1037 -> 934 s, shuffle 4.98 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 269 -> 236 MB; at 6 GB of input CPU 3711 -> 3401 s, shuffle 29.82 -> 15.91 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 4.26 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 327 -> 269 MB; with hot keys, at 1 GB of input CPU 932 -> 991 s, shuffle 5.26 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.71 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 269 -> 236 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtrace.functions.ordered import join_per_key
+from gridtrace.functions.ordered import BUCKET, join_per_key, with_bucket
 from gridtrace.functions.sizing import broadcast_if_small
 from gridtrace.operators import grid
 from gridtrace.operators.paths import gold_distances
@@ -27,22 +27,31 @@ def lost_steps(silver_runs: DataFrame, silver_turns: DataFrame, cells: DataFrame
     1 plus the change of the distance to the nearest gold of the map as given.
     ``detours`` is NULL if a walked step touches a cell from which no gold can be
     reached.  Each run carries its map's distances, at most one per cell, so turns
-    are joined once and summed where they are.
+    are read once and summed per block where they are; only the sums of a run's
+    blocks are brought together.
     """
     ensure_checkpoint_dir(cells.sparkSession)
     entry = F.struct(_cell(F.col("r"), F.col("c")), F.col("distance"))
     distances = gold_distances(cells).groupBy("map_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_left")).checkpoint()
     runs = grid.runs_with_map(silver_runs, cells).select("run_id", "map_id")
     runs = runs.join(broadcast_if_small(distances, MAX_BROADCAST_MAPS), "map_id", "left")
-    first_gold = silver_turns.groupBy("run_id").agg(F.min(F.when(F.col("or_ramasse"), F.col("tour"))).alias("_first_gold"))
-    turns = join_per_key(silver_turns, runs.join(first_gold, "run_id").select("run_id", "_left", "_first_gold"), "run_id", blocks)
-    turns = (turns.where(F.col("_first_gold").isNull() | (F.col("tour") <= F.col("_first_gold")))
-                  .withColumn("_before", F.element_at("_left", _cell(F.col("pos_avant_row"), F.col("pos_avant_col"))))
-                  .withColumn("_after", F.element_at("_left", _cell(F.col("pos_apres_row"), F.col("pos_apres_col")))))
+    turns = silver_turns if BUCKET in silver_turns.columns else with_bucket(silver_turns, "tour")
+    first_gold = F.min(F.when(F.col("or_ramasse"), F.col("tour")))
+    turns = (turns.withColumn("_first_gold", first_gold.over(Window.partitionBy("run_id", BUCKET)))
+                  .where(F.col("_first_gold").isNull() | (F.col("tour") <= F.col("_first_gold"))))
+    turns = (join_per_key(turns, runs.select("run_id", "_left"), "run_id", blocks)
+             .withColumn("_before", F.element_at("_left", _cell(F.col("pos_avant_row"), F.col("pos_avant_col"))))
+             .withColumn("_after", F.element_at("_left", _cell(F.col("pos_apres_row"), F.col("pos_apres_col")))))
     walked = F.col("direction").isNotNull() & ~F.col("bloque")
     detour = 1 + F.col("_after") - F.col("_before")
-    return turns.groupBy("run_id").agg(
-        F.count("*").alias("n_tours"),
-        F.min(F.struct("tour", "_before"))["_before"].alias("pas_min"), F.max(F.struct("tour", "_after"))["_after"].alias("pas_restants"),
+    per_block = turns.groupBy("run_id", BUCKET).agg(
+        F.min("_first_gold").alias("_first_gold"), F.count("*").alias("n_tours"),
+        F.min(F.struct("tour", "_before")).alias("_start"), F.max(F.struct("tour", "_after")).alias("_end"),
         F.count_if(F.col("direction").isNull()).alias("invalides"), F.count_if("bloque").alias("bloques"),
-        F.when(F.count_if(walked & detour.isNull()) == 0, F.coalesce(F.sum(F.when(walked, detour)), F.lit(0))).cast("long").alias("detours"))
+        F.sum(F.when(walked, detour)).alias("detours"), F.count_if(walked & detour.isNull()).alias("_unknown"))
+    # A long run has several blocks; those that begin after its first gold don't count.
+    per_block = per_block.withColumn("_first_gold", F.min("_first_gold").over(Window.partitionBy("run_id")))
+    return per_block.where(F.col("_first_gold").isNull() | (F.col("_start.tour") <= F.col("_first_gold"))).groupBy("run_id").agg(
+        F.sum("n_tours").alias("n_tours"), F.min("_start")["_before"].alias("pas_min"), F.max("_end")["_after"].alias("pas_restants"),
+        F.sum("invalides").alias("invalides"), F.sum("bloques").alias("bloques"),
+        F.when(F.sum("_unknown") == 0, F.coalesce(F.sum("detours"), F.lit(0))).alias("detours"))

@@ -6,9 +6,11 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from gridtrace.operators import answers, contests, forecast, greedy_games
+from gridtrace.functions.ordered import long_key_blocks
+from gridtrace.operators import answers, contests, forecast, greedy_games, lost_steps, silver
 from gridtrace.plans import publish, queries
 from gridtrace.sources.bronze import Bronze, read_bronze_folder, table_path
+from gridtrace.sources.schemas import CELL_SCHEMA, RUN_SCHEMA, TURN_SCHEMA
 
 FREE = {(r, c) for r in range(5) for c in range(5)}
 
@@ -83,6 +85,32 @@ def test_lost_steps_match_a_walk_through_the_log(spark, folder, request):
     assert {tuple(r) for r in queries.lost_steps(spark, data).collect()} == expected and expected
 
 
+@pytest.mark.parametrize("by_block", [False, True])
+def test_lost_steps_of_a_run_longer_than_a_turn_block(spark, by_block):
+    """Made-up games on a 3 x 3 map with gold at (0, 2); every turn was logged twice."""
+    def turn(run, tour, direction, before, after, gold=False):
+        return 4, run, tour, direction, None, 1, before != after, gold, *before, *after, None, 1
+
+    start, middle, gold, nowhere = (0, 0), (0, 1), (0, 2), (None, None)
+    rows = [turn("long", t, "HAUT", start, start) for t in range(1, 1501)]
+    rows += [turn("long", 1501, "DROITE", start, middle), turn("long", 1502, None, middle, middle), turn("long", 1503, "DROITE", middle, gold, True)]
+    rows += [turn("long", t, "HAUT", gold, gold, t == 2900) for t in range(1504, 3001)]
+    rows += [turn("unplaced", 1, "DROITE", start, nowhere), turn("unlogged", 1, "DROITE", start, middle)]
+    rows += [turn(None, 1, "DROITE", start, middle), turn("long", None, "DROITE", start, middle)]
+    turns = spark.createDataFrame(rows * 2, TURN_SCHEMA)
+    runs = spark.createDataFrame([(4, run, None, "greedy", None, None, "degage", None, 3, 1, 0, 5000, "tout", *[None] * 4, True, 1, 1, 0, 1, 1)
+                                  for run in ("long", "unplaced", "turnless")], RUN_SCHEMA)
+    cells = spark.createDataFrame([(1, "degage", None, 3, r, c, 3 if (r, c) == gold else 0) for r in range(3) for c in range(3)], CELL_SCHEMA)
+    blocks = long_key_blocks(turns, "run_id", "tour") if by_block else None
+    found = lost_steps.lost_steps(silver.silver_runs(runs), silver.silver_turns_bucketed(turns), cells, blocks)
+    assert {tuple(r) for r in found.collect()} == {("long", 1503, 2, 0, 1, 1500, 0), ("unplaced", 1, 2, None, 0, 0, None)}
+
+
+def test_lost_steps_read_whole_turns_once(spark, sf0001):
+    plan = queries.lost_steps(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "raison" in line for line in plan.splitlines()) == 1, plan
+
+
 def test_strengths_are_the_most_likely_ones_in_each_group(spark):
     schema = "variante_a string, variante_b string, victoires_a long, victoires_b long, egalites long"
     rows = [("a", "b", 3, 1, 0), ("b", "c", 0, 40, 3), ("a", "c", 2, 2, 1), ("x", "y", 0, 0, 0), ("y", "z", 900_000, 0, 0)]
