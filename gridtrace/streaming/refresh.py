gold_incremental_refresh: read each landed batch twice, not five times

Symptom: every micro-batch of gold_incremental_refresh read its landed files five times before the KPIs were computed.
Evidence: on 2.9 million turns (0.06 GB) the job read 18.9 million rows; each of the two raw tables sampled the batch for even ranges and read it again to write it, and a fifth pass only listed the buckets.
Fix: write with Spark's rebalancing, which needs no sample and splits by size (a very long run by turn block), and take the buckets from the folders just written.
Effect: at 1 GB of input CPU 891 -> 807 s, shuffle 4.07 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.81 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3170 -> 2698 s, shuffle 25.76 -> 24.07 GB, spill 0.00 -> 0.00 GB, read 26.51 -> 13.82 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 823 -> 819 s, shuffle 4.14 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 1.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridtrace.functions.ordered import BUCKET, with_bucket
 from gridtrace.operators import gold, silver
 from gridtrace.session import path_exists
 from gridtrace.sources.schemas import RUN_SCHEMA, TURN_SCHEMA
@@ -48,11 +49,13 @@ def _refresh_batch(spark: SparkSession, root: str, n_buckets: int):
         batch = batch.withColumn("batch_id", F.lit(batch_id))
         runs = batch.where(F.col("_kind") == "run").select("_run.*", "bucket", "batch_id")
         turns = batch.where(F.col("_kind") == "turn").select("_turn.*", "bucket", "batch_id")
-        for df, path in ((runs, raw_runs), (turns, raw_turns)):
-            # Writing by bucket sorts each task's rows; even ranges keep that small however large the landed files are.
-            (df.repartitionByRange("bucket", F.xxhash64(*df.columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Each use of the batch reads all its files, so nothing here samples or lists its rows first.  Writing by bucket
+        # sorts each task's rows; rebalancing by size keeps that small, and turn blocks let it split a very long run.
+        for df, keys, path in ((runs, ["bucket"], raw_runs), (with_bucket(turns, "tour"), ["bucket", BUCKET], raw_turns)):
+            (df.hint("rebalance", *keys).drop(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("bucket", "batch_id").parquet(path))
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        touched = [b for b in range(n_buckets)
+                   if any(path_exists(spark, f"{path}/bucket={b}/batch_id={batch_id}") for path in (raw_runs, raw_turns))]
         if not touched:
             return
         all_runs = _read_raw(spark, raw_runs, RUN_SCHEMA).where(F.col("bucket").isin(touched))

@@ -7,10 +7,12 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridtrace.functions.columns import utc_date, variant_key
 from gridtrace.operators import gold, responses, silver
 from gridtrace.sources.bronze import read_table
+from gridtrace.sources.schemas import RUN_SCHEMA, TURN_SCHEMA
 from gridtrace.streaming import ingest, refresh
 
 from conftest_library import _normalise, data_dir
@@ -116,3 +118,34 @@ def test_incremental_refresh_equals_batch_kpis(spark, scratch):
                           silver.silver_turns_bucketed(read_table(spark, f"{folder}/game_turns.parquet",
                                                                   "game_turns")))
     assert rows(got) == rows(batch.select(*refresh.REFRESH_COLUMNS))
+
+
+def test_refresh_reads_a_batch_once_per_table(spark, scratch):
+    """Made-up rows: turns before their run, rows without a run, a replayed batch, an empty batch."""
+    schema = T.StructType([T.StructField("_kind", T.StringType()), T.StructField("_run", RUN_SCHEMA), T.StructField("_turn", TURN_SCHEMA)])
+    run = lambda key, turns: ("run", key, turns)
+    turn = lambda key, tour: ("turn", key, tour)
+    read = spark.sparkContext.accumulator(0)
+
+    def batch(*landed):
+        rows = [(kind,
+                 (4, key, None, "greedy", None, None, "degage", None, 3, 1, 0, 9, "tout", *[None] * 4, True, n, 1, 0, 1, 1) if kind == "run" else None,
+                 (4, key, n, "HAUT", None, n, False, False, *[0] * 4, n, 1) if kind == "turn" else None) for kind, key, n in landed]
+
+        def counted(row):
+            read.add(1)
+            return row
+
+        made = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+        bucket = F.pmod(F.xxhash64(F.coalesce("_run.run_id", "_turn.run_id")), F.lit(4)).cast("int")
+        return made.withColumn("bucket", bucket)
+
+    handle = refresh._refresh_batch(spark, scratch, 4)
+    first = [turn("a", 1), turn("a", 2), turn("a", 2), turn(None, 1), run("b", 7), run(None, 1)]
+    handle(batch(*first), 0)
+    assert read.value == 2 * len(first)
+    for _ in range(2):
+        handle(batch(run("a", 2), turn("c", 1)), 1)
+    handle(batch(), 2)
+    found = {r["run_id"]: (r["turns"], r["coups_bloques"], r["distance_or_moyenne"]) for r in refresh.refreshed_run_kpis(spark, scratch).collect()}
+    assert found == {"a": (2, 2, 1.5), "b": (7, None, None)}
