@@ -6,8 +6,10 @@ from itertools import permutations
 import pyarrow.parquet as pq
 import pytest
 
-from gridtrace.operators import paths
+from gridtrace.functions.ordered import long_key_blocks
+from gridtrace.operators import audit, paths, silver
 from gridtrace.plans import queries
+from gridtrace.sources.schemas import CELL_SCHEMA, RUN_SCHEMA, TURN_SCHEMA
 
 from conftest_library import data_dir
 
@@ -208,6 +210,35 @@ def test_turn_audit_and_gold_left(spark, sf001, maps):
     assert set(audit) == expected_keys == set(left)
 
 
+@pytest.mark.parametrize("by_block", [False, True])
+def test_turn_audit_of_a_run_longer_than_a_turn_block(spark, by_block):
+    """A made-up game with gold at (0, 1), taken on turn 1 and logged again on turn 1101; every turn was logged twice."""
+    def turn(run, tour, direction, before, after, gold=False):
+        return 4, run, tour, direction, None, 1, before != after, gold, *before, *after, None, 1
+
+    start, gold = (0, 0), (0, 1)
+    rows = [turn("long", 1, "DROITE", start, gold, True), *(turn("long", t, "HAUT", gold, gold) for t in range(2, 1100)),
+            turn("long", 1100, "GAUCHE", gold, start), turn("long", 1101, "DROITE", start, gold, True),
+            turn(None, 1, "DROITE", start, gold), turn("long", None, "DROITE", start, gold), turn("unknown", 1, "DROITE", start, gold),
+            turn("unplaced", 1, None, (None, None), (None, None))]
+    turns = spark.createDataFrame(rows * 2, TURN_SCHEMA)
+    runs = spark.createDataFrame([(4, run, None, "greedy", None, None, "degage", None, 2, 1, 0, 5000, "tout", *[None] * 4, True, 1, 1, 0, 1, 1)
+                                  for run in ("long", "unplaced", "turnless")], RUN_SCHEMA)
+    cells = spark.createDataFrame([(1, "degage", None, 2, r, c, 3 if (r, c) == gold else 0) for r in range(2) for c in range(2)], CELL_SCHEMA)
+    blocks = long_key_blocks(turns, "run_id", "tour") if by_block else None
+    found = audit.turn_audit(silver.silver_runs(runs), silver.silver_turns_bucketed(turns), cells, blocks).collect()
+    assert sorted((r["run_id"], r["tour"]) for r in found) == [*(("long", t) for t in range(1, 1102)), ("unplaced", 1)]
+    assert [(r["run_id"], r["tour"]) for r in found if r["attendu_or"]] == [("long", 1)]
+    assert [(r["run_id"], r["tour"]) for r in found if r["ecart_bouge"] or r["ecart_position"] or r["ecart_or"]] == [("long", 1101)]
+
+
+def test_turn_audit_scans_whole_turns_once(spark, sf0001):
+    audited = queries.turn_audit(spark, sf0001)
+    audited.collect()
+    plan = audited._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "raison" in line for line in plan.splitlines()) == 1, plan
+
+
 def greedy(dr, dc):
     if dr == 0 and dc == 0:
         return None
